@@ -150,6 +150,18 @@ class Lake:
             writer = writer.partitionBy(*parts)
         writer.saveAsTable(self.qualified(table))
 
+    def replace_history(self, df: DataFrame, table: str) -> None:
+        """Rebuild a table's batch history, keeping rows other loads (streams) added.
+
+        A new table is created; an existing fact table has its history partitions
+        dropped and rewritten, so rerunning a full load leaves streamed rows in place.
+        """
+        if not self.exists(table) or LOAD_ID not in PARTITIONS.get(table, []):
+            self.replace_table(df, table)
+            return
+        self.drop_loads(table, HISTORY_LOAD)
+        self.insert_rows(df, table, HISTORY_LOAD)
+
     def insert_rows(self, df: DataFrame, table: str, load_id: str) -> None:
         """Write rows as load ``load_id`` of a fact table, replacing that load's partitions.
 
