@@ -390,19 +390,19 @@ def rep_vs_ship_state_matrix(orders: DataFrame, sales_reps: DataFrame) -> DataFr
 
 
 def ssn_format_by_state(sales_reps: DataFrame) -> DataFrame:
-    per_rep = sales_reps.where(F.col("sales_rep_id").isNotNull()).groupBy(
-        "sales_rep_state", "sales_rep_id").agg(F.max("_error_ssn_format").alias("flagged"))
+    """Per rep state: distinct rep ids, how many submitted a hyphenated SSN, and the share.
+
+    Rows are first collapsed to one per (state, rep id); a second aggregation counts
+    the non-null ids, so a state whose rows all lack an id still forms a group.
+    """
+    per_rep = sales_reps.groupBy("sales_rep_state", "sales_rep_id").agg(
+        F.max("_error_ssn_format").alias("_flagged"))
     out = per_rep.groupBy("sales_rep_state").agg(
-        F.count(F.lit(1)).alias("reps"), F.count_if(F.col("flagged")).alias("flagged"))
-    # States whose reps all lack an id still form a group with zero reps.
-    states = sales_reps.select("sales_rep_state").distinct()
-    out = states.join(out, ["sales_rep_state"], "left").select(
-        "sales_rep_state",
-        F.coalesce("reps", F.lit(0)).cast("bigint").alias("reps"),
-        F.coalesce("flagged", F.lit(0)).cast("bigint").alias("flagged"),
+        F.count("sales_rep_id").alias("reps"),
+        F.count_if(F.col("sales_rep_id").isNotNull() & F.col("_flagged")).alias("flagged"),
     )
     share = F.when(F.col("reps") > 0, F.col("flagged").cast("double") / F.col("reps"))
-    return out.select("*", share.alias("flagged_share"))
+    return out.select("sales_rep_state", "reps", "flagged", share.alias("flagged_share"))
 
 
 def approx_top_products_by_lines(line_items: DataFrame, min_share: float = 0.0075) -> DataFrame:
