@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from orderlake.schemas import HISTORY_LOAD, LOAD_ID, TABLE_SCHEMAS
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Partition columns of each stored table, outermost first.
 PARTITIONS: dict[str, list[str]] = {
@@ -112,7 +114,7 @@ class Lake:
         return f"{self.root}/checkpoints/{query}/gen-{generation:04d}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     # -- raw batch dataset ------------------------------------------------------------
     def overwrite_dataset(self, df: DataFrame, name: str) -> int:
@@ -180,21 +182,33 @@ class Lake:
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
-    def drop_loads(self, table: str, prefix: str) -> int:
-        """Drop every partition of a fact table whose load id starts with ``prefix``."""
-        specs = []
+    def partitions(self, table: str) -> list[dict[str, str | None]]:
+        """The table's partitions as {column: value} (null partitions as None)."""
+        out = []
         for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect():
-            parts = dict(p.split("=", 1) for p in row[0].split("/"))
-            if parts.get(LOAD_ID, "").startswith(prefix):
-                specs.append(parts)
+            spec = {}
+            for part in row[0].split("/"):
+                k, v = part.split("=", 1)
+                v = unquote(v)
+                spec[k] = None if v == NULL_PARTITION else v
+            out.append(spec)
+        return out
+
+    def drop_partitions(self, table: str, match: Callable[[dict], bool]) -> int:
+        """Drop every partition whose full spec satisfies ``match``; returns how many."""
+        specs = [s for s in self.partitions(table) if match(s)]
         if specs:
             clauses = ", ".join(
-                "PARTITION (" + ", ".join(f"`{k}` = '{_unescape(v)}'" for k, v in s.items()) + ")"
-                for s in specs
-            )
+                "PARTITION (" + ", ".join(
+                    f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + ")"
+                for spec in specs)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {clauses}")
         return len(specs)
 
+    def drop_loads(self, table: str, prefix: str) -> int:
+        """Drop every partition of a fact table whose load id starts with ``prefix``."""
+        return self.drop_partitions(table, lambda s: (s.get(LOAD_ID) or "").startswith(prefix))
+
     def read(self, table: str, include_load_id: bool = False) -> DataFrame:
         """A stored table in its published column order; the load id hidden by default."""
         df = self.spark.table(self.qualified(table))
@@ -213,6 +227,7 @@ class Lake:
         df.createOrReplaceTempView(name)
 
 
-def _unescape(value: str) -> str:
-    from urllib.parse import unquote
-    return unquote(value).replace("'", "\\'")
+def _sql_literal(value: str | None) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
