@@ -316,6 +316,11 @@ def run_rep_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return entities.rep_entity_resolution(frames(spark, base_dir).sales_reps)
 
 
+def run_sales_by_rep_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    f = frames(spark, base_dir)
+    return entities.sales_by_rep_entity(_sales(f), f.sales_reps)
+
+
 # --- quality reports -----------------------------------------------------------------------------
 
 def run_batch_ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,6 +44,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="orderlake-")
         spark.conf.set(CHECKPOINT_DIR_CONF, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.cleaning import line_profit, line_revenue, month_index, previous_month
+from orderlake.functions.cleaning import line_profit, line_revenue, month_index
 from orderlake.operators.quantiles import exact_median_of_money
 from orderlake.operators.topk import top_k, top_k_per_group
+from orderlake.plans.lake import shared_root
 
 MONEY = "decimal(38,2)"
 
@@ -406,15 +407,17 @@ def ssn_format_by_state(sales_reps: DataFrame) -> DataFrame:
 
 
 def approx_top_products_by_lines(line_items: DataFrame, min_share: float = 0.0075) -> DataFrame:
-    """Heavy-hitter products by line count, from one aggregation pass over the lines.
+    """Heavy-hitter products by line count, from one pass over the lines.
 
     Counts are combined map-side, so only per-partition partial counts per product cross
-    the shuffle. They are exact, which meets any estimate bound. A product is kept when
-    its count reaches ``min_share`` of all lines, between the 0.5% exclusion and the 1%
-    inclusion thresholds. The line total is a single scalar computed first.
+    the shuffle. They are exact, which meets any estimate bound. The per-product counts
+    are checkpointed once; the line total is their sum, and a product is kept when its
+    count reaches ``min_share`` of it, between the 0.5% exclusion and the 1% inclusion
+    thresholds.
     """
+    shared_root(line_items.sparkSession)
     li = line_items.where(F.col("product_id").isNotNull()).select("product_id")
-    counts = li.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = li.count()
+    counts = li.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "product_id", F.col("n").cast("double").alias("est_lines"))

@@ -88,3 +88,13 @@ def test_top_k_per_group_breaks_ties(spark):
                                "g string, k string, v int")
     out = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("k")], 2, "rank").collect()
     assert sorted((r.g, r.rank, r.k) for r in out) == [("y", 1, "a"), ("y", 2, "b"), ("z", 1, "a")]
+
+
+def test_sales_by_rep_entity_credits_persons(spark):
+    from orderlake.plans.entities import sales_by_rep_entity
+    reps = spark.createDataFrame([("A", 1), ("B", 1), ("C", 2)], "sales_rep_id string, sales_rep_ssn bigint")
+    sales = spark.createDataFrame(
+        [("A", Decimal("1.50")), ("B", Decimal("2.00")), ("C", Decimal("-1.00")), ("C", None)],
+        "sales_rep_id string, profit decimal(22,2)")
+    got = [(r.entity_id, r.rep_ids, r.total_profit) for r in sales_by_rep_entity(sales, reps).collect()]
+    assert got == [("A", 2, Decimal("3.50")), ("C", 1, Decimal("-1.00"))]
