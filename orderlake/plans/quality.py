@@ -21,6 +21,7 @@ from orderlake.functions.cleaning import (
     to_money,
     strip_chars,
 )
+from orderlake.operators.aggregates import largest, smallest
 from orderlake.schemas import FIXED_WIDTH_RECORD_LENGTH, RAW_FIELDS, TABLE_KEYS, TABLE_SCHEMAS
 
 
@@ -104,8 +105,8 @@ def cross_file_order_duplicates(raw: DataFrame) -> DataFrame:
         "order_id", "ingest_file_name").distinct()
     return pairs.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("file_count"),
-        F.min("ingest_file_name").alias("first_file"),
-        F.max("ingest_file_name").alias("last_file"),
+        smallest("ingest_file_name").alias("first_file"),
+        largest("ingest_file_name").alias("last_file"),
     ).where(F.col("file_count") >= 2)
 
 
@@ -158,7 +159,7 @@ def orphan_line_items(line_items: DataFrame, orders: DataFrame,
 
 def orders_without_lines(orders: DataFrame, line_items: DataFrame) -> DataFrame:
     o = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.min("submitted_yyyy_mm").alias("submitted_yyyy_mm"))
+        smallest("submitted_yyyy_mm").alias("submitted_yyyy_mm"))
     li = line_items.where(F.col("order_id").isNotNull()).select("order_id")
     return o.join(li, "order_id", "left_anti")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import line_profit, line_revenue, month_index
+from orderlake.operators.aggregates import smallest
 from orderlake.operators.quantiles import exact_median_of_money
 from orderlake.operators.topk import top_k, top_k_per_group
 from orderlake.plans.lake import shared_root
@@ -165,7 +166,7 @@ def top_reps_by_profit_k(rep_revenue: DataFrame, k: int = 10) -> DataFrame:
 
 def rep_state(sales_reps: DataFrame) -> DataFrame:
     """Each rep id's state: the smallest non-null state among its rep rows."""
-    return sales_reps.groupBy("sales_rep_id").agg(F.min("sales_rep_state").alias("sales_rep_state"))
+    return sales_reps.groupBy("sales_rep_id").agg(smallest("sales_rep_state").alias("sales_rep_state"))
 
 
 def rep_profit_rank_in_state(rep_revenue: DataFrame, sales_reps: DataFrame) -> DataFrame:
@@ -197,8 +198,8 @@ def rep_cumulative_monthly_revenue(orders: DataFrame, line_items: DataFrame) ->
 
 def profit_by_product(product_lines: DataFrame) -> DataFrame:
     return product_lines.groupBy("product_id").agg(
-        F.min("color").alias("color"),
-        F.min("model_name").alias("model_name"),
+        smallest("color").alias("color"),
+        smallest("model_name").alias("model_name"),
         F.sum("product_quantity").cast("bigint").alias("units"),
         F.sum(line_revenue()).cast(MONEY).alias("revenue"),
         F.sum(line_profit()).cast(MONEY).alias("profit"),
@@ -289,7 +290,7 @@ def order_totals(line_items: DataFrame) -> DataFrame:
 
 def order_first_month(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.min("submitted_yyyy_mm").alias("submitted_yyyy_mm"))
+        smallest("submitted_yyyy_mm").alias("submitted_yyyy_mm"))
 
 
 def basket_size_distribution(totals: DataFrame, orders: DataFrame) -> DataFrame:
@@ -332,7 +333,7 @@ def repeat_customers_by_year(orders: DataFrame) -> DataFrame:
     """
     years = _customer_months(orders).select(
         "customer_id", F.substring("submitted_yyyy_mm", 1, 4).alias("year")).distinct()
-    first = years.groupBy("customer_id").agg(F.min("year").alias("first_year"))
+    first = years.groupBy("customer_id").agg(smallest("year").alias("first_year"))
     return years.join(first, "customer_id").groupBy("year").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("year") > F.col("first_year")).alias("returning"),
@@ -341,7 +342,7 @@ def repeat_customers_by_year(orders: DataFrame) -> DataFrame:
 
 def first_order_cohort_retention(orders: DataFrame) -> DataFrame:
     months = _customer_months(orders)
-    cohort = months.groupBy("customer_id").agg(F.min("submitted_yyyy_mm").alias("cohort"))
+    cohort = months.groupBy("customer_id").agg(smallest("submitted_yyyy_mm").alias("cohort"))
     joined = months.join(cohort, "customer_id")
     after = (month_index("submitted_yyyy_mm") - month_index("cohort")).cast("int")
     return joined.groupBy("cohort", after.alias("months_after")).agg(
