@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# A Unix-epoch or ISO date-time after stripping: the ISO form the order stream uses.
+# An ISO-8601 date-time: date, T or space, time with optional seconds and fraction,
+# and an optional Z or numeric offset. \z anchors at the very end of the text.
 ISO_DATETIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
-_ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+_ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -127,8 +128,3 @@ def month_index(month: ColumnOrName) -> Column:
     """Months since year 0 of a yyyy-MM text, for month arithmetic."""
     m = _col(month)
     return F.substring(m, 1, 4).cast("int") * 12 + F.substring(m, 6, 2).cast("int")
-
-
-def previous_month(month: ColumnOrName) -> Column:
-    """The yyyy-MM text of the calendar month before."""
-    return F.date_format(F.add_months(F.to_date(F.concat(_col(month), F.lit("-01"))), -1), "yyyy-MM")

@@ -68,7 +68,10 @@ def null_token_audit(raw: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFram
 def fixed_width_record_audit(fixed_lines: DataFrame,
                              record_length: int = FIXED_WIDTH_RECORD_LENGTH) -> DataFrame:
     """Lines whose length, without one trailing carriage return, is not the record length."""
-    length = F.char_length(F.regexp_replace("value", "\r$", "")).cast("int")
+    value = F.col("value")
+    one_cr_removed = F.when(value.endswith("\r"), F.expr("substring(value, 1, char_length(value) - 1)")
+                            ).otherwise(value)
+    length = F.char_length(one_cr_removed).cast("int")
     issue = (F.when(F.col("line_length") == 0, F.lit("empty"))
              .when(F.col("line_length") < record_length, F.lit("short"))
              .otherwise(F.lit("long")))
