@@ -55,13 +55,21 @@ def publish_questions(spark: SparkSession, lake: Lake) -> None:
 
 def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake: Lake,
                   settings: sj.StreamSettings = sj.StreamSettings(),
-                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Load everything into ``lake`` and return (table_name, row_count) per table."""
+                  max_files_per_trigger: int = 1, cache_raw: bool = False) -> DataFrame:
+    """Load everything into ``lake`` and return (table_name, row_count) per table.
+
+    With ``cache_raw`` the raw batch dataset is cached once for the three table builds;
+    by default each build reads only its own columns from the stored Parquet dataset.
+    """
     land_batched_orders(lake, inputs)
     raw = lake.read_dataset(RAW_DATASET)
+    if cache_raw:
+        raw = lake.cache_view(raw, f"{lake.database}_batched_orders")
     lake.replace_table(build_sales_reps(raw), "sales_reps")
     lake.replace_history(build_orders(raw), "orders")
     lake.replace_history(build_line_items(raw), "line_items")
+    if cache_raw:
+        lake.release_view(f"{lake.database}_batched_orders")
     lake.replace_table(build_products(inputs.catalog), "products")
 
     for start in (sj.start_orders_stream, sj.start_line_items_stream):

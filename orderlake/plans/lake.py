@@ -229,6 +229,21 @@ class Lake:
         """Expose a result as a session view for later SQL."""
         df.createOrReplaceTempView(name)
 
+    def cache_view(self, df: DataFrame, name: str) -> DataFrame:
+        """Name ``df`` as a view and cache it, so several extractions share one scan.
+
+        Worth it for inputs that fit the cluster's storage memory; a columnar source read
+        by column-pruned plans is usually cheaper at large scale. Release with
+        :meth:`release_view`.
+        """
+        df.createOrReplaceTempView(name)
+        self.spark.catalog.cacheTable(name)
+        return self.spark.table(name)
+
+    def release_view(self, name: str) -> None:
+        self.spark.catalog.uncacheTable(name)
+        self.spark.catalog.dropTempView(name)
+
 
 def _sql_literal(value: str | None) -> str:
     if value is None:
