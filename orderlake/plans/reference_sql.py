@@ -167,6 +167,42 @@ WITH fixed AS (
 )
 """
 
+_CONTRACT_TABLES = {
+    "sales_reps": ("sales_rep_id", False),
+    "orders": ("order_id", False),
+    "line_items": ("order_id", False),
+    "products": ("product_id", True),
+}
+
+
+def _contract_rows(table: str, key: str, priced: bool) -> str:
+    rows = [
+        f"SELECT '{table}' AS table_name, 'schema' AS rule, CAST(0 AS BIGINT) AS observed, true AS passed",
+        f"SELECT '{table}', 'row_count', count(*), count(*) > 0 FROM {table}",
+        f"SELECT '{table}', 'null_key', count(*) FILTER (WHERE {key} IS NULL), "
+        f"count(*) FILTER (WHERE {key} IS NULL) = 0 FROM {table}",
+        f"SELECT '{table}', 'repeated_key', count(*), count(*) = 0 FROM (SELECT {key} FROM {table} "
+        f"WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)",
+    ]
+    if priced:
+        rows.append(f"SELECT '{table}', 'null_price', count(*) FILTER (WHERE price IS NULL), "
+                    f"count(*) FILTER (WHERE price IS NULL) = 0 FROM {table}")
+    return "\n        UNION ALL ".join(rows)
+
+
+_CONTRACT_SQL = "\n        UNION ALL ".join(
+    _contract_rows(t, k, p) for t, (k, p) in _CONTRACT_TABLES.items())
+
+# Rep ids reachable from each rep id through shared SSNs (transitive closure).
+_ENTITY_CTE = """WITH RECURSIVE link AS (
+          SELECT DISTINCT a.sales_rep_id AS x, b.sales_rep_id AS y FROM sales_reps a
+          JOIN sales_reps b ON a.sales_rep_ssn = b.sales_rep_ssn
+          WHERE a.sales_rep_id IS NOT NULL AND b.sales_rep_id IS NOT NULL
+          UNION SELECT sales_rep_id, sales_rep_id FROM sales_reps WHERE sales_rep_id IS NOT NULL),
+        reach(x, y) AS (SELECT x, y FROM link
+          UNION SELECT reach.x, link.y FROM reach JOIN link ON reach.y = link.x)
+        """
+
 _RAW_COLS = ", ".join(RAW_FIELDS) + ", ingest_file_name"
 
 _QUERIES: dict[str, str] = {
@@ -408,11 +444,48 @@ _QUERIES: dict[str, str] = {
           SELECT *, row_number() OVER (PARTITION BY order_id
             ORDER BY arrived_at DESC, ingest_file_name DESC) AS rn
           FROM stream_orders WHERE order_id IS NOT NULL) WHERE rn = 1""",
+    "incremental_batch_file_load": """SELECT ingest_file_name, count(*) AS rows_loaded FROM raw
+        GROUP BY 1""",
+    "rebuild_month_partition": """SELECT submitted_yyyy_mm, count(*) AS order_rows FROM (
+        SELECT submitted_yyyy_mm FROM batch_orders
+        UNION ALL SELECT submitted_yyyy_mm FROM stream_orders
+        WHERE submitted_yyyy_mm IS DISTINCT FROM (SELECT max(submitted_yyyy_mm) FROM batch_orders))
+        GROUP BY 1""",
+    "check_table_contracts": _CONTRACT_SQL,
+    "full_load_and_answer": """SELECT 'sales_reps' AS table_name, count(*) AS row_count FROM sales_reps
+        UNION ALL SELECT 'orders', count(*) FROM orders
+        UNION ALL SELECT 'line_items', count(*) FROM line_items
+        UNION ALL SELECT 'products', count(*) FROM products""",
+    "stream_restart_resume": """SELECT 'orders' AS table_name, count(*) AS streamed_rows,
+          count(DISTINCT ingest_file_name) AS streamed_files FROM stream_orders
+        UNION ALL SELECT 'line_items', count(*), count(DISTINCT ingest_file_name) FROM stream_line_items""",
+    "stream_reset_reload": """SELECT 'orders' AS table_name, count(*) AS streamed_rows,
+          count(DISTINCT ingest_file_name) AS streamed_files,
+          (SELECT count(*) FROM batch_orders) AS history_rows FROM stream_orders
+        UNION ALL SELECT 'line_items', count(*), count(DISTINCT ingest_file_name),
+          (SELECT count(*) FROM batch_line_items) FROM stream_line_items""",
+    "stream_quarantine_bad_files": f"""SELECT file_name, arrived_at, reason, body FROM (
+        SELECT file_name, arrived_at, body,
+          CASE WHEN doc IS NULL THEN 'invalid_json'
+               WHEN {_text("doc", "orderId")} IS NULL OR trim({_text("doc", "orderId")}, ' ') = ''
+                 THEN 'missing_order_id'
+               WHEN {_iso_ts(_text("doc", "submittedAt"))} IS NULL THEN 'bad_submitted_at' END AS reason
+        FROM files) WHERE reason IS NOT NULL""",
+    "rep_entity_resolution": _ENTITY_CTE + """SELECT x AS sales_rep_id, min(y) AS entity_id,
+        count(DISTINCT y) AS entity_reps FROM reach GROUP BY x""",
+    "sales_by_rep_entity": _ENTITY_CTE + """, entity AS (SELECT x AS sales_rep_id, min(y) AS entity_id
+          FROM reach GROUP BY x),
+        per_rep AS (SELECT sales_rep_id, sum(profit) AS profit FROM sales GROUP BY 1)
+        SELECT e.entity_id, count(*) AS rep_ids, CAST(sum(p.profit) AS DECIMAL(38,2)) AS total_profit
+        FROM per_rep p JOIN entity e ON p.sales_rep_id = e.sales_rep_id GROUP BY 1
+        ORDER BY total_profit DESC NULLS LAST, entity_id""",
 }
 
 
 def _statement(body: str) -> str:
     body = body.lstrip()
+    if body.upper().startswith("WITH RECURSIVE"):
+        return LAKE_TABLES_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + ", " + body[14:]
     if body.upper().startswith("WITH"):
         return LAKE_TABLES_CTE + ", " + body[4:]
     return LAKE_TABLES_CTE + body

@@ -20,8 +20,11 @@ STATIC_STREAM_ROWS = {
     "stream_orders": lambda f: f.stream_orders,
     "stream_line_items": lambda f: f.stream_line_items,
 }
+# Queries that run streams over a staged landing directory; checked with the entry module.
 STREAM_ONLY = {"stream_orders_by_state_running", "stream_hourly_order_counts",
-               "stream_late_orders", "stream_enriched_line_profit", "stream_dedup_resent_orders"}
+               "stream_late_orders", "stream_enriched_line_profit", "stream_dedup_resent_orders",
+               "stream_restart_resume", "stream_reset_reload", "stream_quarantine_bad_files",
+               "full_load_and_answer"}
 
 
 def _norm(v):
