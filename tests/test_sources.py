@@ -84,3 +84,17 @@ def test_cached_view_serves_three_extractions(spark):
     assert cached.count() == 2
     lake.release_view("raw_batch_for_test")
     assert not spark.catalog.tableExists("raw_batch_for_test")
+
+
+def test_inferred_schema_lists_every_key_spelling(spark):
+    import duckdb
+
+    from orderlake import jobs
+    from conftest import data_dir
+    path = f"{data_dir('odd')}/order_stream_files.parquet"
+    keys = {r[0] for r in duckdb.sql(
+        f"SELECT DISTINCT unnest(json_keys(body)) FROM '{path}' WHERE json_valid(body)").fetchall()}
+    row = jobs.run_infer_order_json_schema(spark, data_dir("odd")).first()
+    assert all(f"{k}:" in row["inferred_schema"] for k in keys)
+    invalid = duckdb.sql(f"SELECT count(*) FROM '{path}' WHERE NOT json_valid(body)").fetchall()[0][0]
+    assert row["invalid_files"] == invalid
