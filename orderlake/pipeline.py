@@ -89,3 +89,26 @@ def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake
             F.lit(t).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def main(argv: list[str]) -> int:
+    """``python -m orderlake.pipeline BASE_DIR LANDING_DIR [MAX_FILES_PER_TRIGGER]``"""
+    if len(argv) not in (3, 4):
+        print(main.__doc__)
+        return 2
+    from orderlake.session import get_session
+    spark = get_session()
+    lake = Lake.create(spark)
+    max_files = int(argv[3]) if len(argv) == 4 else 1000
+    counts = run_full_load(spark, RawInputs.load(spark, argv[1]), argv[2], lake,
+                           max_files_per_trigger=max_files)
+    counts.show()
+    for view in ("question_1_results", "question_2_results", "question_3_results"):
+        spark.table(view).show(truncate=False)
+    print(f"tables are in database {lake.database} under {lake.root}")
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+    sys.exit(main(sys.argv))
