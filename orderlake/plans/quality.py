@@ -39,6 +39,10 @@ def batch_ingest_counts(raw: DataFrame) -> DataFrame:
 
 MISSING_MARKERS = ("null", "none", "n/a", "")
 
+# White space for padding and marker checks: space, tab, line feed, vertical tab, form
+# feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
 
 def null_token_audit(raw: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFrame:
     """Per (file, field): null values, values that look like missing markers, padded values.
@@ -49,11 +53,11 @@ def null_token_audit(raw: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFram
     aggs = []
     for f in fields:
         c = F.col(f)
-        stripped = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+        stripped = F.btrim(c, F.lit(WHITE_SPACE))
         aggs += [
             F.count_if(c.isNull()).alias(f"{f}__nulls"),
-            F.count_if(c.isNotNull() & stripped.isin(*MISSING_MARKERS)).alias(f"{f}__marker_like"),
-            F.count_if(c.isNotNull() & c.rlike(r"^\s|\s$")).alias(f"{f}__padded"),
+            F.count_if(F.lower(stripped).isin(*MISSING_MARKERS)).alias(f"{f}__marker_like"),
+            F.count_if(stripped != c).alias(f"{f}__padded"),
         ]
     wide = raw.groupBy("ingest_file_name").agg(*aggs)
     stacked = F.explode(F.array(*[

@@ -205,6 +205,9 @@ _ENTITY_CTE = """WITH RECURSIVE link AS (
 
 _RAW_COLS = ", ".join(RAW_FIELDS) + ", ingest_file_name"
 
+# White space trimmed by the audit: space, tab, LF, VT, FF, CR.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
 _QUERIES: dict[str, str] = {
     "ingest_fixed_width_orders": f"SELECT {_RAW_COLS} FROM fixed",
     "ingest_tsv_orders": f"SELECT {_RAW_COLS} FROM tsv",
@@ -444,6 +447,13 @@ _QUERIES: dict[str, str] = {
           SELECT *, row_number() OVER (PARTITION BY order_id
             ORDER BY arrived_at DESC, ingest_file_name DESC) AS rn
           FROM stream_orders WHERE order_id IS NOT NULL) WHERE rn = 1""",
+    "null_token_audit": f"""SELECT ingest_file_name, field,
+        count(*) FILTER (WHERE v IS NULL) AS nulls,
+        count(*) FILTER (WHERE lower(trim(v, {_WS})) IN ('null', 'none', 'n/a', '')) AS marker_like,
+        count(*) FILTER (WHERE trim(v, {_WS}) <> v) AS padded
+        FROM (SELECT ingest_file_name, {", ".join(RAW_FIELDS)} FROM raw)
+          UNPIVOT INCLUDE NULLS (v FOR field IN ({", ".join(RAW_FIELDS)}))
+        GROUP BY 1, 2""",
     "incremental_batch_file_load": """SELECT ingest_file_name, count(*) AS rows_loaded FROM raw
         GROUP BY 1""",
     "rebuild_month_partition": """SELECT submitted_yyyy_mm, count(*) AS order_rows FROM (
