@@ -32,15 +32,8 @@ from orderlake.plans.loads import (
     merge_orders,
     rebuild_month,
 )
-from orderlake.plans.model import (
-    build_line_items,
-    build_orders,
-    build_products,
-    build_sales_reps,
-    parse_order_files,
-    order_rows_from_files,
-)
-from orderlake.schemas import BATCHED_ORDERS_SCHEMA, HISTORY_LOAD, LOAD_ID
+from orderlake.plans.model import build_orders, order_rows_from_files, parse_order_files
+from orderlake.schemas import BATCHED_ORDERS_SCHEMA
 from orderlake.sources.inputs import RawInputs
 
 RAW_DATASET = "batched_orders"
