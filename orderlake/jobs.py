@@ -66,6 +66,7 @@ def land_batched_orders(lake: Lake, inputs: RawInputs) -> dict[str, int]:
 
 
 def run_ingest_fixed_width_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the 2017 fixed-width lines as raw order-line rows, replacing the raw dataset."""
     inputs = RawInputs.load(spark, base_dir)
     lake = Lake.create(spark)
     lake.overwrite_dataset(ingest_fixed_width_orders(inputs.fixed_lines), RAW_DATASET)
@@ -84,14 +85,17 @@ def _append_one_year(spark: SparkSession, base_dir: str, which: str) -> DataFram
 
 
 def run_ingest_tsv_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the 2018 tab-separated rows to the raw dataset after a schema check."""
     return _append_one_year(spark, base_dir, "tsv")
 
 
 def run_ingest_csv_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the 2019 comma-separated rows, named by position, after a schema check."""
     return _append_one_year(spark, base_dir, "csv")
 
 
 def run_ingest_batched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land all three years as one raw dataset: overwrite, then two checked appends."""
     lake = Lake.create(spark)
     land_batched_orders(lake, RawInputs.load(spark, base_dir))
     return lake.read_dataset(RAW_DATASET)
@@ -113,18 +117,22 @@ def _build_and_store(spark: SparkSession, base_dir: str, table: str) -> DataFram
 
 
 def run_build_sales_reps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the rep dimension: SSN spelling flagged, SSN and ZIP typed, repeats dropped."""
     return _build_and_store(spark, base_dir, "sales_reps")
 
 
 def run_build_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the order fact from batch history, one row per distinct order record, by month."""
     return _build_and_store(spark, base_dir, "orders")
 
 
 def run_build_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every batch line with typed quantity and sold price, repeats kept."""
     return _build_and_store(spark, base_dir, "line_items")
 
 
 def run_build_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the priced catalog products and verify no stored price is missing."""
     out = _build_and_store(spark, base_dir, "products")
     unpriced = out.where(F.col("price").isNull()).limit(1).count()
     if unpriced:
@@ -135,21 +143,25 @@ def run_build_products(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- joined datasets and business questions -----------------------------------------------------
 
 def run_product_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of batch and stream joined with their catalog product's attributes."""
     f = frames(spark, base_dir)
     return sales.product_line_items(f.line_items, f.products)
 
 
 def run_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line-grain join of lines, orders, priced products and reps, with each line's profit."""
     return _sales(frames(spark, base_dir))
 
 
 def run_orders_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 1: order rows per shipping state, largest first; published as a view."""
     out = sales.orders_by_state(frames(spark, base_dir).orders)
     out.createOrReplaceTempView("question_1_results")
     return out
 
 
 def run_sale_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 2: price statistics of green products shipped to NC by reps with hyphenated SSNs."""
     out = sales.sale_price_stats(_sales(frames(spark, base_dir)))
     out.select(
         F.col("avg_sold_price").alias("avg(product_sold_price)"),
@@ -166,6 +178,7 @@ def answer_sale_price_stats(spark: SparkSession, base_dir: str) -> tuple:
 
 
 def run_top_rep_by_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 3: the rep name with the largest total profit; published as a view."""
     out = sales.top_rep_by_profit(_sales(frames(spark, base_dir)))
     out.select("sales_rep_first_name", "sales_rep_last_name",
                F.col("total_profit").alias("sum(total_profit)")).createOrReplaceTempView(
@@ -174,130 +187,158 @@ def run_top_rep_by_profit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_price_stats_by_color_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Question 2 for every color, state and SSN-flag group."""
     return sales.price_stats_by_color_state(_sales(frames(spark, base_dir)))
 
 
 def run_monthly_sales_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, units, revenue and profit per shipping state and month."""
     return sales.monthly_sales_by_state(_sales(frames(spark, base_dir)))
 
 
 def run_state_month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's monthly revenue beside the previous month's, with the change."""
     return sales.state_month_over_month_growth(
         sales.monthly_sales_by_state(_sales(frames(spark, base_dir))))
 
 
 def run_revenue_by_rep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, lines, revenue and profit per rep id, reps sharing a name kept apart."""
     f = frames(spark, base_dir)
     return sales.revenue_by_rep(f.orders, f.line_items, f.products)
 
 
 def run_top_reps_by_profit_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most profitable rep ids, ranked."""
     f = frames(spark, base_dir)
     return sales.top_reps_by_profit_k(sales.revenue_by_rep(f.orders, f.line_items, f.products))
 
 
 def run_rep_profit_rank_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reps ranked by profit within their own state."""
     f = frames(spark, base_dir)
     return sales.rep_profit_rank_in_state(
         sales.revenue_by_rep(f.orders, f.line_items, f.products), f.sales_reps)
 
 
 def run_rep_cumulative_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rep's monthly revenue and running total."""
     f = frames(spark, base_dir)
     return sales.rep_cumulative_monthly_revenue(f.orders, f.line_items)
 
 
 def run_profit_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, revenue and profit per product with its catalog attributes."""
     f = frames(spark, base_dir)
     return sales.profit_by_product(sales.product_line_items(f.line_items, f.products))
 
 
 def run_top_products_by_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 products with most units sold in each year."""
     f = frames(spark, base_dir)
     return sales.top_products_by_units(f.orders, f.line_items)
 
 
 def run_color_revenue_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each color's share of its state's revenue."""
     return sales.color_revenue_share_by_state(_sales(frames(spark, base_dir)))
 
 
 def run_below_catalog_sales_by_rep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rep, lines sold under catalog price and the profit lost on them."""
     return sales.below_catalog_sales_by_rep(_sales(frames(spark, base_dir)))
 
 
 def run_sold_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines sold at under half or over twice the catalog price, for pricing review."""
     f = frames(spark, base_dir)
     return sales.sold_price_outliers(sales.product_line_items(f.line_items, f.products))
 
 
 def run_exact_sold_price_median_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median sold price per shipping state."""
     return sales.exact_sold_price_median_by_state(_sales(frames(spark, base_dir)))
 
 
 def run_approx_sold_price_quantiles_by_color(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of sold price per color."""
     f = frames(spark, base_dir)
     return sales.approx_sold_price_quantiles_by_color(
         sales.product_line_items(f.line_items, f.products))
 
 
 def run_approx_top_products_by_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products holding at least about 1% of all lines, from one pass."""
     return sales.approx_top_products_by_lines(frames(spark, base_dir).line_items)
 
 
 def run_approx_distinct_customers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per state."""
     return sales.approx_distinct_customers_by_state(frames(spark, base_dir).orders)
 
 
 def run_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, distinct products, units and amount per order."""
     return sales.order_totals(frames(spark, base_dir).line_items)
 
 
 def run_basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many orders have each number of lines, per year."""
     f = frames(spark, base_dir)
     return sales.basket_size_distribution(sales.order_totals(f.line_items), f.orders)
 
 
 def run_customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: orders, first and last order time, and spend."""
     f = frames(spark, base_dir)
     return sales.customer_order_summary(f.orders, sales.order_totals(f.line_items))
 
 
 def run_repeat_customers_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per year and how many had ordered in an earlier year."""
     return sales.repeat_customers_by_year(frames(spark, base_dir).orders)
 
 
 def run_first_order_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers by first-order month and the later months they ordered in."""
     return sales.first_order_cohort_retention(frames(spark, base_dir).orders)
 
 
 def run_orders_by_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order rows and distinct orders per state and month."""
     return sales.orders_by_state_month(frames(spark, base_dir).orders)
 
 
 def run_daily_order_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order rows and distinct orders per UTC day."""
     return sales.daily_order_volume(frames(spark, base_dir).orders)
 
 
 def run_hour_of_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each year's orders submitted in each UTC hour."""
     return sales.hour_of_day_profile(frames(spark, base_dir).orders)
 
 
 def run_rep_vs_ship_state_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joined order rows by rep state against shipping state."""
     f = frames(spark, base_dir)
     return sales.rep_vs_ship_state_matrix(f.orders, f.sales_reps)
 
 
 def run_ssn_format_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of reps per state that gave a hyphenated SSN."""
     return sales.ssn_format_by_state(frames(spark, base_dir).sales_reps)
 
 
 def run_product_pairs_in_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs bought together in at least two orders."""
     return baskets.product_pairs_in_orders(frames(spark, base_dir).line_items)
 
 
 # --- rep identity ----------------------------------------------------------------------------
 
 def run_sales_reps_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store each rep record version with when it was first and last seen."""
     history = entities.sales_reps_history(frames(spark, base_dir).raw)
     lake = Lake.create(spark)
     history.write.mode("overwrite").format("parquet").saveAsTable(
@@ -306,10 +347,12 @@ def run_sales_reps_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_rep_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rep ids grouped into persons through shared ids and SSNs."""
     return entities.rep_entity_resolution(frames(spark, base_dir).sales_reps)
 
 
 def run_sales_by_rep_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit per resolved person rather than per rep name."""
     f = frames(spark, base_dir)
     return entities.sales_by_rep_entity(_sales(f), f.sales_reps)
 
@@ -317,14 +360,17 @@ def run_sales_by_rep_entity(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- quality reports -----------------------------------------------------------------------------
 
 def run_batch_ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct orders and missing ids and prices per ingested file."""
     return quality.batch_ingest_counts(frames(spark, base_dir).raw)
 
 
 def run_null_token_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file and field: nulls, leftover missing markers and padded values."""
     return quality.null_token_audit(frames(spark, base_dir).raw)
 
 
 def run_fixed_width_record_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the fixed-width lines that do not have the 409-character layout."""
     rejected = quality.fixed_width_record_audit(RawInputs.load(spark, base_dir).fixed_lines)
     lake = Lake.create(spark)
     rejected.write.mode("overwrite").format("parquet").saveAsTable(
@@ -333,6 +379,7 @@ def run_fixed_width_record_audit(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def run_quarantine_untypable_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the raw values that typing turns into nulls, with their field."""
     rejected = quality.quarantine_untypable_lines(frames(spark, base_dir).raw)
     lake = Lake.create(spark)
     rejected.write.mode("overwrite").format("parquet").saveAsTable(
@@ -341,46 +388,56 @@ def run_quarantine_untypable_lines(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def run_cross_file_order_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose lines appear in more than one batch file."""
     return quality.cross_file_order_duplicates(frames(spark, base_dir).raw)
 
 
 def run_rep_identity_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rep ids with several dimension rows and what differs between them."""
     return quality.rep_identity_conflicts(frames(spark, base_dir).sales_reps)
 
 
 def run_order_identity_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids with several order rows and how many files they come from."""
     return quality.order_identity_conflicts(frames(spark, base_dir).orders)
 
 
 def run_repeated_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identical batch lines repeated within one file."""
     return quality.repeated_line_items(frames(spark, base_dir).batch_line_items)
 
 
 def run_orphan_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines whose order or priced product is unknown."""
     f = frames(spark, base_dir)
     return quality.orphan_line_items(f.line_items, f.orders, f.products)
 
 
 def run_orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that have no line items at all."""
     f = frames(spark, base_dir)
     return quality.orders_without_lines(f.orders, f.line_items)
 
 
 def run_unknown_rep_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose rep id is missing from the rep dimension."""
     f = frames(spark, base_dir)
     return quality.unknown_rep_orders(f.orders, f.sales_reps)
 
 
 def run_unpriced_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog products without a price and how many lines they leave unpriced."""
     f = frames(spark, base_dir)
     return quality.unpriced_products(f.catalog, f.line_items)
 
 
 def run_duplicate_catalog_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product ids listed more than once in the catalog."""
     return quality.duplicate_catalog_products(RawInputs.load(spark, base_dir).catalog)
 
 
 def run_check_table_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schema, row count, null and repeated key rules for the four tables."""
     f = frames(spark, base_dir)
     return quality.check_table_contracts({
         "sales_reps": f.sales_reps, "orders": f.orders,
