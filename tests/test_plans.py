@@ -51,3 +51,9 @@ def test_month_filter_prunes_partitions(spark):
 def test_no_python_evaluation(spark, name):
     text = plan(jobs.JOBS[name](spark, data_dir()))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_question_two_filters_state_before_order_deduplication(spark):
+    text = plan(jobs.run_sale_price_stats(spark, data_dir()))
+    dedup_at = text.index("hashpartitioning(submitted_at")
+    assert "= NC)" in text[dedup_at:]  # the state filter runs below the dedup shuffle
