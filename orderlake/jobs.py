@@ -436,6 +436,13 @@ def run_duplicate_catalog_products(spark: SparkSession, base_dir: str) -> DataFr
     return quality.duplicate_catalog_products(RawInputs.load(spark, base_dir).catalog)
 
 
+def run_late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, streamed orders whose file arrived after the month had closed."""
+    files = RawInputs.load(spark, base_dir).order_files
+    return quality.late_arrivals_by_month(
+        order_rows_from_files(parse_order_files(files), extra=("arrived_at",)))
+
+
 def run_check_table_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schema, row count, null and repeated key rules for the four tables."""
     f = frames(spark, base_dir)

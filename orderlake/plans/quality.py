@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.cleaning import (
+    utc_month,
     epoch_seconds_to_timestamp,
     to_int,
     to_long,
@@ -245,3 +246,19 @@ def check_table_contracts(tables: dict[str, DataFrame]) -> DataFrame:
     """Contract report for the lake tables: schema, row count, null and repeated keys."""
     reports = [table_contract_rules(name, df) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, reports)
+
+
+def late_arrivals_by_month(stream_orders: DataFrame) -> DataFrame:
+    """Per submission month: streamed orders, and those whose file arrived after the month
+    had closed (a later UTC month), which change a month's totals after it was reported.
+
+    ``stream_orders`` are order rows of arrived files carrying ``arrived_at``.
+    """
+    o = stream_orders.where(F.col("submitted_yyyy_mm").isNotNull())
+    after_close = utc_month("arrived_at") > F.col("submitted_yyyy_mm")
+    out = o.groupBy("submitted_yyyy_mm").agg(
+        F.count(F.lit(1)).alias("streamed_orders"),
+        F.count_if(after_close).alias("arrived_after_close"),
+    )
+    return out.select("*", (F.col("arrived_after_close") / F.col("streamed_orders")).alias(
+        "late_share"))

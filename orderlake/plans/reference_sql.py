@@ -454,6 +454,12 @@ _QUERIES: dict[str, str] = {
         FROM (SELECT ingest_file_name, {", ".join(RAW_FIELDS)} FROM raw)
           UNPIVOT INCLUDE NULLS (v FOR field IN ({", ".join(RAW_FIELDS)}))
         GROUP BY 1, 2""",
+    "late_arrivals_by_month": """SELECT submitted_yyyy_mm, count(*) AS streamed_orders,
+        count(*) FILTER (WHERE strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m') > submitted_yyyy_mm)
+          AS arrived_after_close,
+        CAST(count(*) FILTER (WHERE strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m') > submitted_yyyy_mm)
+          AS DOUBLE) / count(*) AS late_share
+        FROM stream_orders WHERE submitted_yyyy_mm IS NOT NULL GROUP BY 1""",
     "incremental_batch_file_load": """SELECT ingest_file_name, count(*) AS rows_loaded FROM raw
         GROUP BY 1""",
     "rebuild_month_partition": """SELECT submitted_yyyy_mm, count(*) AS order_rows FROM (
