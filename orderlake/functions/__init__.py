@@ -1,0 +1 @@
+"""Column expressions for cleaning, typing and case-insensitive JSON access."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: deduplication, top-k, medians, connected components."""

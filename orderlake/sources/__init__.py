@@ -1,0 +1 @@
+"""Readers: the raw-zone tables and the original file formats."""
