@@ -85,26 +85,37 @@ def iso_to_timestamp(c: ColumnOrName) -> Column:
     return F.when(text.rlike(ISO_DATETIME_PATTERN), zoned.try_cast("timestamp"))
 
 
-def utc_wall_clock(c: ColumnOrName) -> Column:
-    """The UTC wall-clock time of an instant, independent of the session time zone."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(c))
+# UTC calendar fields are computed from the instant's epoch microseconds with integer
+# arithmetic. Going through a local wall-clock time (session time zone) is ambiguous in
+# the repeated hour when daylight saving ends, and would shift those instants by an hour.
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
 
 
-def utc_month(c: ColumnOrName) -> Column:
-    """yyyy-MM of an instant in UTC; null for null."""
-    return F.date_format(utc_wall_clock(c), "yyyy-MM")
+def _utc_micros_of_day(c: ColumnOrName) -> Column:
+    return F.pmod(F.unix_micros(_col(c)), F.lit(_MICROS_PER_DAY))
 
 
 def utc_date(c: ColumnOrName) -> Column:
-    return F.to_date(utc_wall_clock(c))
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    micros = F.unix_micros(_col(c))
+    days = (micros - _utc_micros_of_day(c)) / F.lit(_MICROS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def utc_month(c: ColumnOrName) -> Column:
+    """yyyy-MM of an instant in UTC; null for null."""
+    d = utc_date(c)
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
 
 
 def utc_hour(c: ColumnOrName) -> Column:
-    return F.hour(utc_wall_clock(c))
+    """The UTC hour of the day (0-23) of an instant."""
+    return (_utc_micros_of_day(c) / F.lit(_MICROS_PER_HOUR)).cast("long").cast("int")
 
 
 def utc_year(c: ColumnOrName) -> Column:
-    return F.year(utc_wall_clock(c))
+    return F.year(utc_date(c))
 
 
 def line_revenue(sold_price: ColumnOrName = "product_sold_price",

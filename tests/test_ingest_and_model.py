@@ -4,6 +4,7 @@ import datetime
 from decimal import Decimal
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from orderlake.plans.ingest import (
     ingest_csv_orders,
@@ -195,3 +196,20 @@ def test_order_json_rules(spark):
     assert reasons == {"f2.json": "bad_submitted_at", "f3.json": "invalid_json",
                        "f4.json": "missing_order_id"}
     assert accepted.count() == 2
+
+
+def test_utc_fields_ignore_session_zone_in_repeated_hour(spark):
+    from orderlake.functions.cleaning import utc_date, utc_hour, utc_month, utc_year
+    # 08:30Z and 09:30Z are both 01:30 on the Los Angeles clock on 2018-11-04.
+    df = spark.createDataFrame([(1541320200,), (1541323800,), (1543622399,), (None,)], "s long").select(
+        F.timestamp_seconds("s").alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = df.select(utc_hour("t"), utc_date("t"), utc_month("t"), utc_year("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in rows] == [
+        (8, datetime.date(2018, 11, 4), "2018-11", 2018),
+        (9, datetime.date(2018, 11, 4), "2018-11", 2018),
+        (23, datetime.date(2018, 11, 30), "2018-11", 2018),
+        (None, None, None, None)]
