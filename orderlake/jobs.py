@@ -60,7 +60,7 @@ def land_batched_orders(lake: Lake, inputs: RawInputs) -> dict[str, int]:
     total = counts["fixed_width"]
     for name, rows in (("tsv", ingest_tsv_orders(inputs.tsv_rows)),
                        ("csv", ingest_csv_orders(inputs.csv_rows))):
-        total += lake.append_dataset(rows, RAW_DATASET)
+        total += lake.append_dataset(rows, RAW_DATASET, stored_rows=total)
         counts[name] = total
     return counts
 

@@ -126,12 +126,16 @@ class Lake:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).count()
 
-    def append_dataset(self, df: DataFrame, name: str) -> int:
-        """Append to a path dataset after a schema check; returns the rows appended."""
+    def append_dataset(self, df: DataFrame, name: str, stored_rows: int | None = None) -> int:
+        """Append to a path dataset after a schema check; returns the rows appended.
+
+        ``stored_rows`` is the dataset's row count before the append when the caller
+        already knows it (as after a previous load), which saves counting it again.
+        """
         path = self.dataset_path(name)
         stored = self.spark.read.parquet(path)
         aligned = align_to_schema(df, stored.schema)
-        before = stored.count()
+        before = stored.count() if stored_rows is None else stored_rows
         aligned.write.mode("append").parquet(path)
         return self.spark.read.parquet(path).count() - before
 
