@@ -92,14 +92,14 @@ def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake
 
 
 def main(argv: list[str]) -> int:
-    """``python -m orderlake.pipeline BASE_DIR LANDING_DIR [MAX_FILES_PER_TRIGGER]``"""
-    if len(argv) not in (3, 4):
+    """``python -m orderlake.pipeline BASE_DIR LANDING_DIR [MAX_FILES_PER_TRIGGER [BUCKETS]]``"""
+    if len(argv) not in (3, 4, 5):
         print(main.__doc__)
         return 2
     from orderlake.session import get_session
     spark = get_session()
-    lake = Lake.create(spark)
-    max_files = int(argv[3]) if len(argv) == 4 else 1000
+    lake = Lake.create(spark, buckets=int(argv[4]) if len(argv) == 5 else None)
+    max_files = int(argv[3]) if len(argv) >= 4 else 1000
     counts = run_full_load(spark, RawInputs.load(spark, argv[1]), argv[2], lake,
                            max_files_per_trigger=max_files)
     counts.show()

@@ -84,20 +84,34 @@ def align_to_schema(df: DataFrame, target: T.StructType) -> DataFrame:
     ])
 
 
+# Tables that can be stored bucketed by order id, so joining them needs no shuffle.
+ORDER_BUCKETED = ("orders", "line_items")
+
+
 class Lake:
-    """One database of lake tables stored under ``root``."""
+    """One database of lake tables stored under ``root``.
+
+    With ``buckets`` set, ``orders`` and ``line_items`` are stored bucketed by
+    ``order_id`` into that many buckets: the line-to-order join of every analytic over the
+    stored tables (the largest join of the lake) then reads matching buckets side by side
+    instead of shuffling both tables. Size the count so a bucket of the line table is a
+    few hundred MB.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "order_lake"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "order_lake",
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.buckets = buckets
 
     @classmethod
-    def create(cls, spark: SparkSession, database: str | None = None) -> "Lake":
+    def create(cls, spark: SparkSession, database: str | None = None,
+               buckets: int | None = None) -> "Lake":
         """A lake in a new run folder, with its own database name unless one is given."""
         root = new_run_folder(spark, "order-lake")
         name = database or f"order_lake_{uuid.uuid4().hex[:8]}"
-        lake = cls(spark, root, name)
+        lake = cls(spark, root, name, buckets)
         lake.ensure_database()
         return lake
 
@@ -157,6 +171,8 @@ class Lake:
         writer = out.write.mode("overwrite").format("parquet")
         if parts:
             writer = writer.partitionBy(*parts)
+        if self.buckets and table in ORDER_BUCKETED:
+            writer = writer.bucketBy(self.buckets, "order_id")
         writer.saveAsTable(self.qualified(table))
 
     def replace_history(self, df: DataFrame, table: str) -> None:

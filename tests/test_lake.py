@@ -114,3 +114,24 @@ def test_table_contracts_report(spark):
     wrong = orders.withColumn("shipping_address_zip", F.col("shipping_address_zip").cast("string"))
     report = {r["rule"]: r["observed"] for r in check_table_contracts({"orders": wrong}).collect()}
     assert report["schema"] == 1
+
+
+def test_bucketed_fact_tables_join_without_shuffle(spark):
+    from tests_support import raw_rows
+    from orderlake.plans.model import build_line_items, build_orders
+    raw = raw_rows(spark, [{"order_id": f"O{i % 7}", "submitted_at": "1509863400",
+                            "product_id": "P1", "product_quantity": "1"} for i in range(40)])
+    lake = Lake.create(spark, buckets=4)
+    lake.replace_table(build_orders(raw), "orders")
+    lake.replace_table(build_line_items(raw), "line_items")
+    lake.insert_rows(build_orders(raw_rows(spark, [{"order_id": "S1"}])), "orders", "stream-1")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lake.read("line_items").join(lake.read("orders"), "order_id")
+        assert joined.count() == 40
+        text = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in text and "Exchange hashpartitioning(order_id" not in text
+    assert lake.read("orders").count() == 8
