@@ -98,3 +98,12 @@ def test_inferred_schema_lists_every_key_spelling(spark):
     assert all(f"{k}:" in row["inferred_schema"] for k in keys)
     invalid = duckdb.sql(f"SELECT count(*) FROM '{path}' WHERE NOT json_valid(body)").fetchall()[0][0]
     assert row["invalid_files"] == invalid
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from orderlake import jobs
+    from conftest import data_dir
+    assert jobs.main(["orderlake.jobs"]) == 2
+    assert "orders_by_state" in capsys.readouterr().out
+    assert jobs.main(["orderlake.jobs", "batch_ingest_counts", data_dir()]) == 0
+    assert "ingest_file_name" in capsys.readouterr().out
