@@ -55,11 +55,14 @@ def publish_questions(spark: SparkSession, lake: Lake) -> None:
 
 def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake: Lake,
                   settings: sj.StreamSettings = sj.StreamSettings(),
-                  max_files_per_trigger: int = 1, cache_raw: bool = False) -> DataFrame:
+                  max_files_per_trigger: int = 1, cache_raw: bool = False,
+                  compact_streams: bool = False) -> DataFrame:
     """Load everything into ``lake`` and return (table_name, row_count) per table.
 
     With ``cache_raw`` the raw batch dataset is cached once for the three table builds;
     by default each build reads only its own columns from the stored Parquet dataset.
+    With ``compact_streams`` the drained streams' micro-batch loads are merged into one
+    load per partition; every batch is committed by then, so none can be replayed.
     """
     land_batched_orders(lake, inputs)
     raw = lake.read_dataset(RAW_DATASET)
@@ -72,9 +75,13 @@ def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake
         lake.release_view(f"{lake.database}_batched_orders")
     lake.replace_table(build_products(inputs.catalog), "products")
 
-    for start in (sj.start_orders_stream, sj.start_line_items_stream):
+    for table, start in (("orders", sj.start_orders_stream),
+                         ("line_items", sj.start_line_items_stream)):
         files = order_file_stream(spark, landing_dir, max_files_per_trigger)
-        sj.run_to_end(start(lake, files, settings=settings))
+        query = start(lake, files, settings=settings)
+        sj.run_to_end(query)
+        if compact_streams and query.lastProgress is not None:
+            sj.compact_stream_loads(lake, table, table, query.lastProgress["batchId"])
     lake.refresh(TABLES)
 
     report = quality.check_table_contracts({t: lake.read(t) for t in TABLES})
