@@ -480,7 +480,8 @@ _QUERIES: dict[str, str] = {
           (SELECT count(*) FROM batch_orders) AS history_rows FROM stream_orders
         UNION ALL SELECT 'line_items', count(*), count(DISTINCT ingest_file_name),
           (SELECT count(*) FROM batch_line_items) FROM stream_line_items""",
-    "stream_quarantine_bad_files": f"""SELECT file_name, arrived_at, reason, body FROM (
+    "stream_quarantine_bad_files": f"""SELECT file_name, arrived_at AT TIME ZONE 'UTC' AS arrived_at,
+        reason, body FROM (
         SELECT file_name, arrived_at, body,
           CASE WHEN doc IS NULL THEN 'invalid_json'
                WHEN {_text("doc", "orderId")} IS NULL OR trim({_text("doc", "orderId")}, ' ') = ''
