@@ -135,3 +135,14 @@ def test_bucketed_fact_tables_join_without_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in text and "Exchange hashpartitioning(order_id" not in text
     assert lake.read("orders").count() == 8
+
+
+def test_merge_replaces_a_version_stored_without_month(spark):
+    lake = Lake.create(spark)
+    lake.replace_table(orders_df(spark, [("O1", None, "NC", "a"), ("O2", "2018-02", "NC", "a")]), "orders")
+    updates = orders_df(spark, [("O1", "2020-01", "CA", "s.json")]).withColumn(
+        "arrived_at", F.lit(1))
+    merge_orders(lake, latest_per_order(updates), "upsert")
+    got = sorted(lake.read("orders").select("order_id", "submitted_yyyy_mm").collect())
+    assert got == [("O1", "2020-01"), ("O2", "2018-02")]
+    assert all(s["submitted_yyyy_mm"] is not None for s in lake.partitions("orders"))
