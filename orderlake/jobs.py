@@ -509,17 +509,19 @@ def run_upsert_orders_from_stream(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def run_infer_order_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged schema of all order bodies, inferred from their content in one aggregate.
+    """The schema of the order files inferred from their content: one row per top-level
+    key spelling, with the files carrying it and the merged type of its values.
 
-    Also counts the files read and the bodies that are not valid JSON.
+    Bodies are parsed once into variants and exploded into (key, value) pairs; the
+    per-key type is a mergeable schema aggregate, so the job is one distributed pass.
+    Bodies that are not JSON objects are left out. Key spellings that differ only in
+    case (customerId, customerID) show up as separate rows.
     """
     files = RawInputs.load(spark, base_dir).order_files
-    doc = F.try_parse_json("body")
-    return files.agg(
-        F.schema_of_variant_agg(doc).alias("inferred_schema"),
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(doc.isNull()).alias("invalid_files"),
-    )
+    return spark.sql(
+        "SELECT e.key, count(*) AS files, schema_of_variant_agg(e.value) AS value_type "
+        "FROM {files}, LATERAL variant_explode(try_parse_json(body)) AS e GROUP BY e.key",
+        files=files)
 
 
 JOBS = {name[len("run_"):]: fn for name, fn in list(globals().items())

@@ -92,12 +92,14 @@ def test_inferred_schema_lists_every_key_spelling(spark):
     from orderlake import jobs
     from conftest import data_dir
     path = f"{data_dir('odd')}/order_stream_files.parquet"
-    keys = {r[0] for r in duckdb.sql(
-        f"SELECT DISTINCT unnest(json_keys(body)) FROM '{path}' WHERE json_valid(body)").fetchall()}
-    row = jobs.run_infer_order_json_schema(spark, data_dir("odd")).first()
-    assert all(f"{k}:" in row["inferred_schema"] for k in keys)
-    invalid = duckdb.sql(f"SELECT count(*) FROM '{path}' WHERE NOT json_valid(body)").fetchall()[0][0]
-    assert row["invalid_files"] == invalid
+    expected = dict(duckdb.sql(
+        f"SELECT k, count(*) FROM (SELECT unnest(json_keys(body)) AS k FROM '{path}' "
+        f"WHERE json_valid(body) AND json_type(body) = 'OBJECT') GROUP BY k").fetchall())
+    rows = jobs.run_infer_order_json_schema(spark, data_dir("odd")).collect()
+    assert {r.key: r.files for r in rows} == expected
+    types = {r.key: r.value_type for r in rows}
+    assert types["products"].startswith("ARRAY<OBJECT<") and "soldPrice" in types["products"]
+    assert types["shippingAddress"].startswith("OBJECT<")
 
 
 def test_command_line_lists_and_runs_jobs(spark, capsys):
