@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.llm import mixing, repetition
+from orderlake.llm import mixing, pair_bpe, repetition, token_counts
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a public tokenizer's file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_and_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    return pair_bpe.digest_texts(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    return token_counts.count_tokens(table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def judge_repetition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     return repetition.repetition_rules(table(spark, base_dir, "documents"))
