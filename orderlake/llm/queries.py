@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.llm import mixing, pair_bpe, repetition, token_counts
+from orderlake.llm import mixing, near_duplicates, pair_bpe, repetition, token_counts
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -28,6 +28,11 @@ def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def find_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, at 85 % similarity of three-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, base_dir, "documents"), shingle_words=3, percent=85)
+
+
 def judge_repetition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     return repetition.repetition_rules(table(spark, base_dir, "documents"))
