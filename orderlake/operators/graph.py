@@ -1,11 +1,9 @@
-"""Connected components of a bipartite link graph, by iterative minimum-label propagation.
-
-Entities are given as (entity, link) pairs: two entities are connected when they share
-a link value, transitively. Every round is two aggregations and two joins, all
-distributed; each round's labels are checkpointed into the session's checkpoint folder
-so that the plan and lineage stay constant in size however many rounds run. Rounds stop
-when no label changes (the count of changed labels is the only value brought back), so
-the number of rounds is bounded by the graph's diameter.
+"""Connected components of a link graph by alternating stars.
+
+Each round links every node's larger neighbours, then its smaller ones, to the smallest node
+it knows. Trees halve in depth, so a chain of n links takes about log2(n) rounds. A round is
+two aggregations and two joins on node keys; links are checkpointed so that the plan keeps
+its size, and a count and checksum of the links are all that the driver sees.
 """
 
 from __future__ import annotations
@@ -16,32 +14,41 @@ from pyspark.sql import functions as F
 from orderlake.plans.lake import shared_root
 
 
-def connected_components(pairs: DataFrame, entity: str, link: str,
-                         max_rounds: int = 100) -> DataFrame:
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that has a link to another; ``edges`` holds two columns.
+
+    The component is the smallest node reachable. Links with a null end or from a node to
+    itself are ignored.
+    """
+    shared_root(edges.sparkSession)  # make sure a checkpoint folder is set
+    x, y = edges.columns
+    links = (edges.where(F.col(x) != F.col(y))
+             .select(F.greatest(x, y).alias("node"), F.least(x, y).alias("to")).distinct().checkpoint())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        least = both.groupBy("node").agg(F.min("to").alias("least")).withColumn("least", F.least("node", "least"))
+        large = both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        least = large.groupBy("node").agg(F.min("to").alias("least"))
+        small = large.join(least, "node").where("to > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        links = small.unionByName(least.withColumnRenamed("least", "to")).distinct().checkpoint()
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()
+        if state == before:
+            break
+        before = state
+    roots = links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
+    return links.withColumnRenamed("to", "component").unionByName(roots)
+
+
+def connected_components(pairs: DataFrame, entity: str, link: str) -> DataFrame:
     """Label every distinct non-null ``entity`` with the smallest entity of its component.
 
-    ``pairs`` holds (entity, link) rows; rows with a null link only contribute their
-    entity as a singleton. Returns (entity, component).
+    Entities are connected when they share a ``link`` value, transitively; rows with a null
+    link only contribute their entity as a singleton. Returns (entity, component).
     """
-    spark = pairs.sparkSession
-    shared_root(spark)  # make sure a checkpoint folder is set
-    nodes = pairs.where(F.col(entity).isNotNull()).select(entity).distinct()
-    edges = (pairs.where(F.col(entity).isNotNull() & F.col(link).isNotNull())
-             .select(entity, link).distinct().checkpoint())
-    labels = nodes.select(entity, F.col(entity).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        link_label = edges.join(labels, entity).groupBy(link).agg(
-            F.min("component").alias("link_component"))
-        proposed = edges.join(link_label, link).groupBy(entity).agg(
-            F.min("link_component").alias("proposed"))
-        updated = labels.join(proposed, entity, "left").select(
-            entity,
-            F.least(F.col("component"), F.coalesce("proposed", F.col("component")))
-            .alias("component"),
-            (F.col("proposed") < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    known = pairs.where(F.col(entity).isNotNull())
+    shared = known.where(F.col(link).isNotNull())
+    first = shared.groupBy(link).agg(F.min(entity).alias("first"))
+    found = smallest_reachable(shared.join(first, link).select(entity, "first")).withColumnRenamed("node", entity)
+    return (known.select(entity).distinct().join(found, entity, "left")
+            .select(entity, F.coalesce("component", entity).alias("component")))
