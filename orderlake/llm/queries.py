@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.llm import mixing, near_duplicates, pair_bpe, repetition, token_counts
+from orderlake.llm import mixing, near_duplicates, pair_bpe, repeats, repetition, token_counts
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -23,6 +24,12 @@ def encode_and_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_bpe.digest_texts(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that each document loses because a window of 35 words recurs in the corpus, and a digest of the rest."""
+    return (repeats.remove_repeats(table(spark, base_dir, "documents"), size=35)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
 def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     return token_counts.count_tokens(table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
