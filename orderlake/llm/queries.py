@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import mixing, near_duplicates, pair_bpe, repeats, repetition, token_counts
+from orderlake.llm import kneser_ney, mixing, near_duplicates, pair_bpe, repeats, repetition, token_counts, vector_search, warc
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,22 @@ def judge_repetition(spark: SparkSession, base_dir: str) -> DataFrame:
 def mix_to_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document enter a mix in which the sources have target weights."""
     return mixing.mix_sources(table(spark, base_dir, "documents")).drop("source", "copies")
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as its WARC record was read back: size, digest, and the page it repeats."""
+    return warc.archive(table(spark, base_dir, "pages"))
+
+
+def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches by inner product for every 50th vector, on components in steps of 1/256."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    steps = (table(spark, base_dir, "embeddings").where(F.forall("embedding", lambda x: F.coalesce(finite(x), F.lit(False))))
+             .select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")))
+    return vector_search.search_vectors(steps, F.col("vec_id") % 50 == 0)
+
+
+def judge_fluency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled good and harmless, and whether it is kept."""
+    trusted = table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
+    return kneser_ney.judge_fluency(table(spark, base_dir, "documents"), trusted)
