@@ -115,11 +115,12 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, run: int = RUN) -> DataF
     lose nothing. Rows that repeat a doc_id count as occurrences, and lose what any of them repeats.
     """
     texts = docs.select("doc_id", "text")
+    # both joins to the texts are the same outer join, so that one shuffle of the texts serves them
     found = texts.mapInArrow(_first_prefixes(size, run), "doc_id long, at int, prefix long")
     for name, next_step in (("shared", _long_prefixes(size, run)), ("repeated", None)):
         nodes = found.groupBy("prefix").agg(F.count("*").alias("suffixes")).where("suffixes > 1").select("prefix")
         below = found.join(nodes, "prefix").groupBy("doc_id").agg(F.collect_list("at").alias(name))
         marked = texts.join(below, "doc_id", "left")
         if next_step:
-            found = marked.where(F.col(name).isNotNull()).mapInArrow(next_step, "doc_id long, at int, prefix long")
+            found = marked.mapInArrow(next_step, "doc_id long, at int, prefix long")
     return marked.mapInArrow(_cut(size), "doc_id long, n_words long, n_removed long, kept_text string")
