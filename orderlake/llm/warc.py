@@ -15,7 +15,7 @@ from orderlake.plans.lake import new_run_folder, shared_root
 
 MAGIC = "WARC/1.0\r\n"
 RECORDS_PER_FILE = 4096
-SMALL = 100_000  # keys of cut payloads that are broadcast; more are joined by a shuffle
+SMALL = 100_000  # rows of keys that are broadcast; more are joined by a shuffle
 _GAP = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
@@ -39,6 +39,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     repeated = digests.groupBy("digest", "bytes").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = (digests.join(repeated, ["digest", "bytes"]).where(F.col("page_id") != F.col("first"))
                 .select("page_id", F.col("first").alias("refers_to")).distinct().checkpoint())
+    if revisits.count() <= SMALL:  # payloads then stay where they are
+        revisits = F.broadcast(revisits)
     http = F.concat(F.lit(_HTTP), F.length("payload").cast("string"), F.lit(_GAP))
     kept = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">\r\n"))
