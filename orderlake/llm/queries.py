@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import kneser_ney, mixing, near_duplicates, pair_bpe, repeats, repetition, token_counts, vector_search, warc
+from orderlake.llm import kneser_ney, mixing, near_duplicates, ngram_trie, pair_bpe, repeats, repetition, token_counts, vector_search, warc
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def judge_fluency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled good and harmless, and whether it is kept."""
     trusted = table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
     return kneser_ney.judge_fluency(table(spark, base_dir, "documents"), trusted)
+
+
+def score_with_trie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """log10 probability of every document under a word-pair model that a fixed tenth of them is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return ngram_trie.score_texts(table(spark, base_dir, "documents"), held_out)
