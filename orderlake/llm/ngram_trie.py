@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from orderlake.llm.words import find_words, row_sums, slices
 from orderlake.plans.lake import new_run_folder
 
-TOKENS_PER_SHARD = 4_000_000
+TOKENS_PER_SHARD = 2_000_000
 LEAST_SHARDS = 16
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 6 << 20
 _START, _END = np.uint64(1), np.uint64(2)
 _DISCOUNT = 0.75
 _ADDED = 0.1  # to every unigram count
