@@ -69,9 +69,13 @@ def price_to_cents(c: ColumnOrName) -> Column:
     return _col(c).try_cast("decimal(10,2)")
 
 
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def epoch_seconds_to_timestamp(c: ColumnOrName) -> Column:
-    """Unix seconds written as text to a timestamp; non-integer text gives null."""
-    return F.timestamp_seconds(to_long(c))
+    """Unix seconds written as text to a timestamp; other text and years outside 1 to 9999 give null."""
+    seconds = to_long(c)
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
 
 
 def iso_to_timestamp(c: ColumnOrName) -> Column:

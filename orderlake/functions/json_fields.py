@@ -13,18 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAP = "map<string,string>"
-_MAP_ARRAY = "array<map<string,string>>"
+#: JSON as its standard has it; Spark also reads these by default.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column) -> Column:
-    """JSON object text to map<string,string>; null when the text is not a JSON object."""
-    return F.from_json(text, _MAP)
+    """JSON object text to map<string,string>; null when the text is not exactly one JSON object.
+
+    Spark stops reading at the end of the first value. Inside brackets, anything after it
+    is an error or a second element.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
 def parse_object_array(text: Column) -> Column:
-    """JSON array-of-objects text to array<map<string,string>>; null when it is not one."""
-    return F.from_json(text, _MAP_ARRAY)
+    """JSON array text to array<map<string,string>>, null when it is not an array.
+
+    Elements are parsed one by one, so one that is not an object is null and the others stay.
+    """
+    return F.transform(F.from_json(text, "array<string>", _STRICT), parse_object)
 
 
 def field(obj: Column, key: str) -> Column:
@@ -35,8 +43,3 @@ def field(obj: Column, key: str) -> Column:
     wanted = key.lower()
     matches = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]) == F.lit(wanted))
     return F.get(matches, 0)["value"]
-
-
-def has_field(obj: Column, key: str) -> Column:
-    wanted = key.lower()
-    return F.exists(F.map_keys(obj), lambda k: F.lower(k) == F.lit(wanted))

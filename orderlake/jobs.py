@@ -354,7 +354,7 @@ def run_rep_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sales_by_rep_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profit per resolved person rather than per rep name."""
     f = frames(spark, base_dir)
-    return entities.sales_by_rep_entity(_sales(f), f.sales_reps)
+    return entities.sales_by_rep_entity(sales.revenue_by_rep(f.orders, f.line_items, f.products), f.sales_reps)
 
 
 # --- quality reports -----------------------------------------------------------------------------

@@ -39,16 +39,16 @@ def rep_entity_resolution(sales_reps: DataFrame) -> DataFrame:
         "sales_rep_id", F.col("component").alias("entity_id"), "entity_reps")
 
 
-def sales_by_rep_entity(sales: DataFrame, sales_reps: DataFrame) -> DataFrame:
+def sales_by_rep_entity(rep_profit: DataFrame, sales_reps: DataFrame) -> DataFrame:
     """Profit per resolved person instead of per name, largest first.
 
     Question 3 merges reps by name, so two people who share a name are summed together
     and one person with two rep ids is split. Here each sales line is credited to the
-    entity of its rep id (rep ids linked by a shared SSN, transitively). Each distinct
-    line-and-rep-row of the sales join counts once, as in Question 3.
+    entity of its rep id (rep ids linked by a shared SSN, transitively). ``rep_profit`` has
+    (sales_rep_id, profit) of the sales lines, each counted once however many versions of its rep are stored.
     """
     entities = rep_entity_resolution(sales_reps)
-    per_rep = sales.groupBy("sales_rep_id").agg(F.sum("profit").alias("profit"))
+    per_rep = rep_profit.groupBy("sales_rep_id").agg(F.sum("profit").alias("profit"))
     joined = per_rep.join(entities, "sales_rep_id")
     return joined.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("rep_ids"),

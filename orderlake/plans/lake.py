@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -269,3 +270,12 @@ def _sql_literal(value: str | None) -> str:
     if value is None:
         return "NULL"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def read_complete(lake: Lake, path: str) -> DataFrame | None:
+    """A staged Parquet folder if its write completed (it has a success marker)."""
+    try:
+        lake.spark.read.text(f"{path}/_SUCCESS").schema
+        return lake.spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -158,9 +158,10 @@ def order_rows_from_files(parsed: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     ``extra`` names input columns (such as ``arrived_at``) carried after the order columns.
     """
     doc = F.col("_doc")
-    address = parse_object(field(doc, "shippingAddress"))
+    address = F.col("_address")
     submitted = iso_to_timestamp(F.col("_submitted_at"))
-    return parsed.where(doc.isNotNull()).select(
+    with_address = parsed.where(doc.isNotNull()).select("*", parse_object(field(doc, "shippingAddress")).alias("_address"))
+    return with_address.select(
         submitted.alias("submitted_at"),
         utc_month(submitted).alias("submitted_yyyy_mm"),
         F.col("_order_id").alias("order_id"),

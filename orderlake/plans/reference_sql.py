@@ -492,7 +492,7 @@ _QUERIES: dict[str, str] = {
         count(DISTINCT y) AS entity_reps FROM reach GROUP BY x""",
     "sales_by_rep_entity": _ENTITY_CTE + """, entity AS (SELECT x AS sales_rep_id, min(y) AS entity_id
           FROM reach GROUP BY x),
-        per_rep AS (SELECT sales_rep_id, sum(profit) AS profit FROM sales GROUP BY 1)
+        per_rep AS (SELECT sales_rep_id, profit FROM rep_revenue)
         SELECT e.entity_id, count(*) AS rep_ids, CAST(sum(p.profit) AS DECIMAL(38,2)) AS total_profit
         FROM per_rep p JOIN entity e ON p.sales_rep_id = e.sales_rep_id GROUP BY 1
         ORDER BY total_profit DESC NULLS LAST, entity_id""",
