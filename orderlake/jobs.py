@@ -43,8 +43,9 @@ def frames(spark: SparkSession, base_dir: str) -> LakeFrames:
     return LakeFrames.from_inputs(RawInputs.load(spark, base_dir))
 
 
-def _sales(f: LakeFrames) -> DataFrame:
-    return sales.sales_fact(f.orders, f.line_items, f.products, f.sales_reps)
+def _sales(f: LakeFrames) -> tuple[DataFrame, DataFrame]:
+    """What the reports on sold lines take: the lines with their orders and prices, and the reps."""
+    return sales.order_lines(f.orders, f.line_items, f.products), f.sales_reps
 
 
 # --- raw batch landing -------------------------------------------------------------------
@@ -150,7 +151,8 @@ def run_product_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line-grain join of lines, orders, priced products and reps, with each line's profit."""
-    return _sales(frames(spark, base_dir))
+    f = frames(spark, base_dir)
+    return sales.sales_fact(f.orders, f.line_items, f.products, f.sales_reps)
 
 
 def run_orders_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +164,7 @@ def run_orders_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_sale_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Question 2: price statistics of green products shipped to NC by reps with hyphenated SSNs."""
-    out = sales.sale_price_stats(_sales(frames(spark, base_dir)))
+    out = sales.sale_price_stats(*_sales(frames(spark, base_dir)))
     out.select(
         F.col("avg_sold_price").alias("avg(product_sold_price)"),
         F.col("min_sold_price").alias("min(product_sold_price)"),
@@ -179,7 +181,7 @@ def answer_sale_price_stats(spark: SparkSession, base_dir: str) -> tuple:
 
 def run_top_rep_by_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Question 3: the rep name with the largest total profit; published as a view."""
-    out = sales.top_rep_by_profit(_sales(frames(spark, base_dir)))
+    out = sales.top_rep_by_profit(*_sales(frames(spark, base_dir)))
     out.select("sales_rep_first_name", "sales_rep_last_name",
                F.col("total_profit").alias("sum(total_profit)")).createOrReplaceTempView(
         "question_3_results")
@@ -188,18 +190,18 @@ def run_top_rep_by_profit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_price_stats_by_color_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Question 2 for every color, state and SSN-flag group."""
-    return sales.price_stats_by_color_state(_sales(frames(spark, base_dir)))
+    return sales.price_stats_by_color_state(*_sales(frames(spark, base_dir)))
 
 
 def run_monthly_sales_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, units, revenue and profit per shipping state and month."""
-    return sales.monthly_sales_by_state(_sales(frames(spark, base_dir)))
+    return sales.monthly_sales_by_state(*_sales(frames(spark, base_dir)))
 
 
 def run_state_month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each state's monthly revenue beside the previous month's, with the change."""
     return sales.state_month_over_month_growth(
-        sales.monthly_sales_by_state(_sales(frames(spark, base_dir))))
+        sales.monthly_sales_by_state(*_sales(frames(spark, base_dir))))
 
 
 def run_revenue_by_rep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,12 +243,12 @@ def run_top_products_by_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_color_revenue_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each color's share of its state's revenue."""
-    return sales.color_revenue_share_by_state(_sales(frames(spark, base_dir)))
+    return sales.color_revenue_share_by_state(*_sales(frames(spark, base_dir)))
 
 
 def run_below_catalog_sales_by_rep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rep, lines sold under catalog price and the profit lost on them."""
-    return sales.below_catalog_sales_by_rep(_sales(frames(spark, base_dir)))
+    return sales.below_catalog_sales_by_rep(*_sales(frames(spark, base_dir)))
 
 
 def run_sold_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -257,7 +259,7 @@ def run_sold_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_exact_sold_price_median_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median sold price per shipping state."""
-    return sales.exact_sold_price_median_by_state(_sales(frames(spark, base_dir)))
+    return sales.exact_sold_price_median_by_state(*_sales(frames(spark, base_dir)))
 
 
 def run_approx_sold_price_quantiles_by_color(spark: SparkSession, base_dir: str) -> DataFrame:

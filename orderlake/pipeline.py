@@ -39,15 +39,15 @@ class ContractViolation(RuntimeError):
 
 def publish_questions(spark: SparkSession, lake: Lake) -> None:
     orders = lake.read("orders")
-    fact = sales.sales_fact(orders, lake.read("line_items"), lake.read("products"),
-                            lake.read("sales_reps"))
+    sold = sales.order_lines(orders, lake.read("line_items"), lake.read("products"))
+    reps = lake.read("sales_reps")
     sales.orders_by_state(orders).createOrReplaceTempView("question_1_results")
-    sales.sale_price_stats(fact).select(
+    sales.sale_price_stats(sold, reps).select(
         F.col("avg_sold_price").alias("avg(product_sold_price)"),
         F.col("min_sold_price").alias("min(product_sold_price)"),
         F.col("max_sold_price").alias("max(product_sold_price)"),
     ).createOrReplaceTempView("question_2_results")
-    sales.top_rep_by_profit(fact).select(
+    sales.top_rep_by_profit(sold, reps).select(
         "sales_rep_first_name", "sales_rep_last_name",
         F.col("total_profit").alias("sum(total_profit)"),
     ).createOrReplaceTempView("question_3_results")

@@ -214,20 +214,17 @@ def schema_mismatch(df: DataFrame, expected: T.StructType) -> int:
 
 
 def table_contract_rules(table_name: str, df: DataFrame) -> DataFrame:
-    """One row per rule for one table, from a single aggregation over it."""
+    """One row per rule for one table, from one read of it, grouped by its key."""
     key = TABLE_KEYS[table_name]
     mismatch = schema_mismatch(df, TABLE_SCHEMAS[table_name])
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.agg(F.count_if(F.col("n") > 1).alias("repeated_key"))
-    base = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(key).isNull()).alias("null_key"),
-        *([F.count_if(F.col("price").isNull()).alias("null_price")]
-          if table_name == "products" else []),
+    no_price = F.count_if(F.col("price").isNull()) if table_name == "products" else F.lit(0)
+    per_key = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"), no_price.alias("no_price"))
+    total = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("null_key"),
+        F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).alias("repeated_key"),
+        F.coalesce(F.sum("no_price"), F.lit(0)).alias("null_price"),
     )
-    # Both sides are single-row aggregates; stack them and fold into one row.
-    joined = base.unionByName(repeated, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in base.columns + ["repeated_key"]])
     rules = [("schema", F.lit(mismatch).cast("bigint")), ("row_count", F.col("row_count")),
              ("null_key", F.col("null_key")), ("repeated_key", F.col("repeated_key"))]
     if table_name == "products":
@@ -235,7 +232,7 @@ def table_contract_rules(table_name: str, df: DataFrame) -> DataFrame:
     stacked = F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), v.cast("bigint").alias("observed")) for r, v in rules
     ])).alias("_r")
-    out = joined.select(F.lit(table_name).alias("table_name"), stacked).select(
+    out = total.select(F.lit(table_name).alias("table_name"), stacked).select(
         "table_name", "_r.rule", "_r.observed")
     passed = F.when(F.col("rule") == "row_count", F.col("observed") > 0).otherwise(
         F.col("observed") == 0)

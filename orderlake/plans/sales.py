@@ -6,6 +6,10 @@ measured size is under the broadcast threshold is broadcast, and larger sides us
 sort-merge join whose skewed partitions (a hot rep or product) are split at run time.
 Aggregations are partial before their shuffle, so a hot key is pre-aggregated on the
 map side.
+
+A rep id can be stored in several versions, and a sale counts once for each. Reports
+therefore total the lines of each rep id first and multiply by the number of versions,
+instead of aggregating the far larger join of lines and versions.
 """
 
 from __future__ import annotations
@@ -34,9 +38,8 @@ def product_line_items(line_items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def sales_fact(orders: DataFrame, line_items: DataFrame, products: DataFrame,
-               sales_reps: DataFrame) -> DataFrame:
-    """Line-grain join of lines, orders, priced products and reps, with each line's profit.
+def order_lines(orders: DataFrame, line_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Line-grain join of lines, orders and priced products, with each line's profit.
 
     The small catalog is joined first so that unpriced lines drop out before the
     line-to-order join, the only join of two large inputs.
@@ -44,17 +47,32 @@ def sales_fact(orders: DataFrame, line_items: DataFrame, products: DataFrame,
     li = line_items.select("order_id", "product_id", "product_quantity", "product_sold_price")
     p = products.select("product_id", "color", "price")
     o = orders.select("order_id", "sales_rep_id", "shipping_address_state", "submitted_yyyy_mm")
+    return li.join(p, "product_id").join(o, "order_id").withColumn("profit", line_profit())
+
+
+def sales_fact(orders: DataFrame, line_items: DataFrame, products: DataFrame,
+               sales_reps: DataFrame) -> DataFrame:
+    """Every order line beside every stored version of its rep."""
     r = sales_reps.select("sales_rep_id", "sales_rep_first_name", "sales_rep_last_name",
                           "_error_ssn_format")
-    joined = li.join(p, "product_id").join(o, "order_id").join(r, "sales_rep_id")
-    return joined.select(
+    return order_lines(orders, line_items, products).join(r, "sales_rep_id").select(
         "order_id", "product_id", "sales_rep_id", "shipping_address_state",
         "submitted_yyyy_mm", "color", "sales_rep_first_name", "sales_rep_last_name",
-        "_error_ssn_format", "product_quantity", "product_sold_price", "price",
-        line_profit().alias("profit"),
+        "_error_ssn_format", "product_quantity", "product_sold_price", "price", "profit",
     )
 
 
+def with_rep_versions(per_rep: DataFrame, sales_reps: DataFrame, *attributes: str) -> DataFrame:
+    """Totals per rep id beside the number of the rep's ``versions`` with each value of ``attributes``."""
+    versions = sales_reps.groupBy("sales_rep_id", *attributes).agg(F.count(F.lit(1)).alias("versions"))
+    return per_rep.join(versions, "sales_rep_id")
+
+
+def over_versions(total: str) -> F.Column:
+    """Sum of a total per rep id, counted once for each version of the rep."""
+    return F.sum(F.col(total) * F.col("versions"))
+
+
 # --- the three business questions ----------------------------------------------------
 
 def orders_by_state(orders: DataFrame) -> DataFrame:
@@ -65,56 +83,66 @@ def orders_by_state(orders: DataFrame) -> DataFrame:
     )
 
 
-def price_stats(df: DataFrame) -> list:
+def _price_stats(lines: DataFrame, sales_reps: DataFrame, *keys: str) -> tuple[DataFrame, list]:
+    """Sold prices totalled per rep id and ``keys``, beside the rep's SSN flags, and the statistics of them."""
     price = F.col("product_sold_price")
-    return [
-        F.avg(price).alias("avg_sold_price"),
-        F.min(price).alias("min_sold_price"),
-        F.max(price).alias("max_sold_price"),
+    per_rep = lines.groupBy("sales_rep_id", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count(price).alias("priced"), F.sum(price).alias("total"),
+        F.min(price).alias("low"), F.max(price).alias("high"))
+    mean = F.try_divide(over_versions("total"), over_versions("priced"))
+    return with_rep_versions(per_rep, sales_reps, "_error_ssn_format"), [
+        mean.cast("decimal(14,6)").alias("avg_sold_price"),
+        F.min("low").alias("min_sold_price"),
+        F.max("high").alias("max_sold_price"),
     ]
 
 
-def sale_price_stats(sales: DataFrame, color: str = "green", state: str = "NC",
+def sale_price_stats(lines: DataFrame, sales_reps: DataFrame, color: str = "green", state: str = "NC",
                      bad_ssn: bool = True) -> DataFrame:
     """Question 2: unweighted average, minimum and maximum sold price of matching lines.
 
     Always one row; no matching line gives nulls.
     """
-    kept = sales.where(
+    kept = lines.where(
         (F.col("color") == F.lit(color))
         & (F.col("shipping_address_state") == F.lit(state))
-        & (F.col("_error_ssn_format") == F.lit(bad_ssn))
         & F.col("price").isNotNull()
     )
-    return kept.agg(*price_stats(kept))
+    per_rep, stats = _price_stats(kept, sales_reps.where(F.col("_error_ssn_format") == F.lit(bad_ssn)))
+    return per_rep.agg(*stats)
 
 
-def top_rep_by_profit(sales: DataFrame, k: int = 1) -> DataFrame:
+def top_rep_by_profit(lines: DataFrame, sales_reps: DataFrame, k: int = 1) -> DataFrame:
     """Question 3: the rep name(s) with the largest total profit; same-name reps merged."""
-    totals = sales.groupBy("sales_rep_first_name", "sales_rep_last_name").agg(
-        F.sum("profit").alias("total_profit")
-    )
-    return top_k(
-        totals, k,
-        [F.desc_nulls_last("total_profit"), F.asc_nulls_last("sales_rep_first_name"),
-         F.asc_nulls_last("sales_rep_last_name")],
-    )
+    names = ["sales_rep_first_name", "sales_rep_last_name"]
+    per_rep = lines.groupBy("sales_rep_id").agg(F.sum("profit").alias("profit"))
+    totals = with_rep_versions(per_rep, sales_reps, *names).groupBy(*names).agg(
+        over_versions("profit").cast("decimal(32,2)").alias("total_profit"))
+    return top_k(totals, k, [F.desc_nulls_last("total_profit"), *[F.asc_nulls_last(n) for n in names]])
 
 
-def price_stats_by_color_state(sales: DataFrame) -> DataFrame:
+def price_stats_by_color_state(lines: DataFrame, sales_reps: DataFrame) -> DataFrame:
     """Question 2 for every (color, state, SSN flag) group."""
-    keys = ["color", "shipping_address_state", "_error_ssn_format"]
-    return sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), *price_stats(sales))
+    keys = ["color", "shipping_address_state"]
+    per_rep, stats = _price_stats(lines, sales_reps, *keys)
+    return per_rep.groupBy(*keys, "_error_ssn_format").agg(over_versions("n").alias("lines"), *stats)
 
 
 # --- revenue and profit ----------------------------------------------------------------
 
-def monthly_sales_by_state(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("shipping_address_state", "submitted_yyyy_mm").agg(
+def monthly_sales_by_state(lines: DataFrame, sales_reps: DataFrame) -> DataFrame:
+    keys = ["shipping_address_state", "submitted_yyyy_mm"]
+    per_rep = lines.groupBy("sales_rep_id", *keys).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("product_quantity").cast("bigint").alias("units"),
-        F.sum(line_revenue()).cast(MONEY).alias("revenue"),
-        F.sum("profit").cast(MONEY).alias("profit"),
+        F.sum("product_quantity").alias("units"),
+        F.sum(line_revenue()).alias("revenue"),
+        F.sum("profit").alias("profit"),
+    )
+    return with_rep_versions(per_rep, sales_reps).groupBy(*keys).agg(
+        over_versions("lines").alias("lines"),
+        over_versions("units").cast("bigint").alias("units"),
+        over_versions("revenue").cast(MONEY).alias("revenue"),
+        over_versions("profit").cast(MONEY).alias("profit"),
     )
 
 
@@ -225,10 +253,11 @@ def top_products_by_units(orders: DataFrame, line_items: DataFrame, k: int = 20)
     return ranked.select("year", "rank", "product_id", "units")
 
 
-def color_revenue_share_by_state(sales: DataFrame) -> DataFrame:
-    per = sales.groupBy("shipping_address_state", "color").agg(
-        F.sum(line_revenue()).cast(MONEY).alias("revenue")
-    )
+def color_revenue_share_by_state(lines: DataFrame, sales_reps: DataFrame) -> DataFrame:
+    per_rep = lines.groupBy("sales_rep_id", "shipping_address_state", "color").agg(
+        F.sum(line_revenue()).alias("revenue"))
+    per = with_rep_versions(per_rep, sales_reps).groupBy("shipping_address_state", "color").agg(
+        over_versions("revenue").cast(MONEY).alias("revenue"))
     w = Window.partitionBy("shipping_address_state")
     total = F.sum("revenue").over(w)
     share = F.when(total.isNotNull() & (total != 0),
@@ -236,15 +265,16 @@ def color_revenue_share_by_state(sales: DataFrame) -> DataFrame:
     return per.select("shipping_address_state", "color", "revenue", share.alias("share"))
 
 
-def below_catalog_sales_by_rep(sales: DataFrame) -> DataFrame:
-    s = sales.where(F.col("profit").isNotNull())
+def below_catalog_sales_by_rep(lines: DataFrame, sales_reps: DataFrame) -> DataFrame:
     below = F.col("profit") < 0
-    out = s.groupBy("sales_rep_id").agg(
+    per_rep = lines.where(F.col("profit").isNotNull()).groupBy("sales_rep_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(below).alias("below_lines"),
-        F.sum(F.when(below, F.col("profit"))).cast(MONEY).alias("lost"),
-    )
-    return out.where(F.col("below_lines") > 0)
+        F.sum(F.when(below, F.col("profit"))).alias("lost"),
+    ).where(F.col("below_lines") > 0)
+    return with_rep_versions(per_rep, sales_reps).select("sales_rep_id", *[
+        (F.col(c) * F.col("versions")).cast(t).alias(c)
+        for c, t in (("lines", "bigint"), ("below_lines", "bigint"), ("lost", MONEY))])
 
 
 def sold_price_outliers(product_lines: DataFrame, low: float = 0.5,
@@ -256,11 +286,13 @@ def sold_price_outliers(product_lines: DataFrame, low: float = 0.5,
              ratio.alias("ratio")).where((F.col("ratio") < low) | (F.col("ratio") > high))
 
 
-def exact_sold_price_median_by_state(sales: DataFrame) -> DataFrame:
-    s = sales.where(F.col("product_sold_price").isNotNull())
-    return exact_median_of_money(s, ["shipping_address_state"], "product_sold_price",
-                                 out_scale=3).withColumnRenamed("n", "lines").select(
-        "shipping_address_state", "lines", "median")
+def exact_sold_price_median_by_state(lines: DataFrame, sales_reps: DataFrame) -> DataFrame:
+    per_rep = lines.where(F.col("product_sold_price").isNotNull()).groupBy(
+        "sales_rep_id", "shipping_address_state", "product_sold_price").agg(F.count(F.lit(1)).alias("lines"))
+    return exact_median_of_money(
+        with_rep_versions(per_rep, sales_reps), ["shipping_address_state"], "product_sold_price",
+        out_scale=3, frequency=F.col("lines") * F.col("versions"),
+    ).withColumnRenamed("n", "lines")
 
 
 def approx_sold_price_quantiles_by_color(product_lines: DataFrame,
@@ -385,10 +417,9 @@ def hour_of_day_profile(orders: DataFrame) -> DataFrame:
 
 
 def rep_vs_ship_state_matrix(orders: DataFrame, sales_reps: DataFrame) -> DataFrame:
-    o = orders.select("sales_rep_id", "shipping_address_state")
-    r = sales_reps.select("sales_rep_id", "sales_rep_state")
-    return o.join(r, "sales_rep_id").groupBy("sales_rep_state", "shipping_address_state").agg(
-        F.count(F.lit(1)).alias("joined_rows"))
+    per_rep = orders.groupBy("sales_rep_id", "shipping_address_state").agg(F.count(F.lit(1)).alias("orders"))
+    return with_rep_versions(per_rep, sales_reps, "sales_rep_state").groupBy(
+        "sales_rep_state", "shipping_address_state").agg(over_versions("orders").alias("joined_rows"))
 
 
 def ssn_format_by_state(sales_reps: DataFrame) -> DataFrame:
