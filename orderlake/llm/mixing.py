@@ -84,7 +84,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     # what is left at the edge is one position: take it if that comes nearer to the budget
     last = F.when(2 * F.col("budget") >= F.col("words"), F.col("edge")).otherwise(F.col("edge") - 1)
     plan = (targets.drop("budget").join(edge.select("of", last.alias("last")), F.col("source").eqNullSafe(F.col("of")), "left")
-            .select(F.col("source").alias("of"), "source_size", "target", "rounds", "last"))
+            .select(F.col("source").alias("of"), "source_size", "target", "rounds", "last")
+            .checkpoint())  # stored, so that the join below can split the documents of a large source over tasks
     copies = F.col("rounds") + F.coalesce((_top_bits(LEVELS) <= F.col("last")).cast("long"), F.lit(0))
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))

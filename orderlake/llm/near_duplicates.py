@@ -182,7 +182,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = band_rows(percent)
     sketches = texts.mapInArrow(_sketches(shingle_words, rows), "doc_id long, n_shingles long, print1 long, print2 long, bands array<long>").checkpoint()
     prints = ["print1", "print2", "n_shingles"]
-    classes = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("copy_of"))
+    # stored, so that the last join can split a large group of copies over tasks
+    classes = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("copy_of")).checkpoint()
     bands = (classes.select(F.col("copy_of").alias("doc_id")).join(sketches.select("doc_id", "bands"), "doc_id")
              .select("doc_id", F.explode("bands").alias("band")))
     buckets = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
