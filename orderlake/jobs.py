@@ -32,9 +32,9 @@ from orderlake.plans.loads import (
     merge_orders,
     rebuild_month,
 )
-from orderlake.plans.model import build_orders, order_rows_from_files, parse_order_files
+from orderlake.plans.model import build_orders, current_orders, order_rows_from_files, parse_order_files
 from orderlake.schemas import BATCHED_ORDERS_SCHEMA
-from orderlake.sources.inputs import RawInputs
+from orderlake.sources.inputs import RawInputs, read_input
 
 RAW_DATASET = "batched_orders"
 
@@ -438,6 +438,12 @@ def run_duplicate_catalog_products(spark: SparkSession, base_dir: str) -> DataFr
     return quality.duplicate_catalog_products(RawInputs.load(spark, base_dir).catalog)
 
 
+def run_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current row of every order, from batch history, arrived order files and their later changes."""
+    f = frames(spark, base_dir)
+    return current_orders(f.raw, f.order_files.unionByName(read_input(spark, base_dir, "order_update_files")))
+
+
 def run_late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month, streamed orders whose file arrived after the month had closed."""
     files = RawInputs.load(spark, base_dir).order_files

@@ -14,6 +14,8 @@ already streamed are not added again.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,13 +58,14 @@ def publish_questions(spark: SparkSession, lake: Lake) -> None:
 def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake: Lake,
                   settings: sj.StreamSettings = sj.StreamSettings(),
                   max_files_per_trigger: int = 1, cache_raw: bool = False,
-                  compact_streams: bool = False) -> DataFrame:
+                  compact_streams: bool = False, layout: str = "records") -> DataFrame:
     """Load everything into ``lake`` and return (table_name, row_count) per table.
 
     With ``cache_raw`` the raw batch dataset is cached once for the three table builds;
     by default each build reads only its own columns from the stored Parquet dataset.
     With ``compact_streams`` the drained streams' micro-batch loads are merged into one
     load per partition; every batch is committed by then, so none can be replayed.
+    ``layout`` is how order files lie in the landing directory.
     """
     land_batched_orders(lake, inputs)
     raw = lake.read_dataset(RAW_DATASET)
@@ -77,7 +80,7 @@ def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake
 
     for table, start in (("orders", sj.start_orders_stream),
                          ("line_items", sj.start_line_items_stream)):
-        files = order_file_stream(spark, landing_dir, max_files_per_trigger)
+        files = order_file_stream(spark, landing_dir, max_files_per_trigger, layout)
         query = start(lake, files, settings=settings)
         sj.run_to_end(query)
         if compact_streams and query.lastProgress is not None:
@@ -99,16 +102,22 @@ def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake
 
 
 def main(argv: list[str]) -> int:
-    """``python -m orderlake.pipeline BASE_DIR LANDING_DIR [MAX_FILES_PER_TRIGGER [BUCKETS]]``"""
-    if len(argv) not in (3, 4, 5):
-        print(main.__doc__)
-        return 2
+    parser = argparse.ArgumentParser(prog="python -m orderlake.pipeline", description="Load a lake and answer the three questions.")
+    parser.add_argument("base_dir", help="folder of the raw inputs")
+    parser.add_argument("landing_dir", help="folder where order files arrive")
+    parser.add_argument("max_files", nargs="?", type=int, default=1000, help="landing files per micro-batch")
+    parser.add_argument("buckets", nargs="?", type=int, help="store orders and lines in so many buckets by order id")
+    parser.add_argument("--lake", help="folder of the lake; an existing one is brought up to date")
+    parser.add_argument("--original-files", action="store_true",
+                        help="base_dir has text, TSV, CSV and XML files in folders fixed, tsv, csv and catalog; landing_dir has JSON files")
+    args = parser.parse_args(argv[1:])
     from orderlake.session import get_session
     spark = get_session()
-    lake = Lake.create(spark, buckets=int(argv[4]) if len(argv) == 5 else None)
-    max_files = int(argv[3]) if len(argv) >= 4 else 1000
-    counts = run_full_load(spark, RawInputs.load(spark, argv[1]), argv[2], lake,
-                           max_files_per_trigger=max_files)
+    lake = Lake.open(spark, args.lake, args.buckets) if args.lake else Lake.create(spark, buckets=args.buckets)
+    inputs = (RawInputs.from_files(spark, args.base_dir, orders=args.landing_dir) if args.original_files
+              else RawInputs.load(spark, args.base_dir))
+    counts = run_full_load(spark, inputs, args.landing_dir, lake, max_files_per_trigger=args.max_files,
+                           layout="json" if args.original_files else "records")
     counts.show()
     for view in ("question_1_results", "question_2_results", "question_3_results"):
         spark.table(view).show(truncate=False)

@@ -15,6 +15,7 @@ tests) is a private temporary folder taken and set.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -116,6 +117,18 @@ class Lake:
         lake.ensure_database()
         return lake
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, buckets: int | None = None) -> "Lake":
+        """The lake stored under ``root``, new if there is none yet.
+
+        Its database is named after the folder, so the location is all that a later run has to know. The
+        session's catalog must outlast the run (a metastore) for another session to find the tables.
+        """
+        root = root.rstrip("/")
+        lake = cls(spark, root, f"order_lake_{hashlib.sha256(root.encode()).hexdigest()[:12]}", buckets)
+        lake.ensure_database()
+        return lake
+
     # -- names and places -------------------------------------------------------------
     def ensure_database(self) -> None:
         self.spark.sql(
@@ -246,10 +259,6 @@ class Lake:
         for t in tables:
             self.spark.catalog.refreshTable(self.qualified(t))
 
-    def publish_view(self, df: DataFrame, name: str) -> None:
-        """Expose a result as a session view for later SQL."""
-        df.createOrReplaceTempView(name)
-
     def cache_view(self, df: DataFrame, name: str) -> DataFrame:
         """Name ``df`` as a view and cache it, so several extractions share one scan.
 

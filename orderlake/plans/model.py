@@ -136,6 +136,21 @@ def build_products(catalog: DataFrame) -> DataFrame:
     return flatten_catalog(catalog).where(F.col("price").isNotNull())
 
 
+def current_orders(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per order id: its latest arrived order file, else its record in the last of the batch files.
+
+    What remains equal is decided by the values, column by column; nulls lose.
+    """
+    values = ["submitted_at", "submitted_yyyy_mm", *[c for c in ORDER_KEY if c not in ("order_id", "submitted_at")]]
+    batch = typed_order_rows(raw).select(
+        "*", utc_month("submitted_at").alias("submitted_yyyy_mm"), F.lit(None).cast("timestamp").alias("arrived_at"))
+    streamed = order_rows_from_files(parse_order_files(files), extra=("arrived_at",))
+    rows = batch.withColumn("streamed", F.lit(False)).unionByName(streamed.withColumn("streamed", F.lit(True)))
+    latest = F.max(F.struct("streamed", "arrived_at", "ingest_file_name", *values)).alias("latest")
+    return (rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest)
+            .select("order_id", *[f"latest.{c}" for c in values], "latest.ingest_file_name"))
+
+
 # --- order files ---------------------------------------------------------------------
 
 def parse_order_files(files: DataFrame) -> DataFrame:

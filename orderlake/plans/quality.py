@@ -259,3 +259,12 @@ def late_arrivals_by_month(stream_orders: DataFrame) -> DataFrame:
     )
     return out.select("*", (F.col("arrived_after_close") / F.col("streamed_orders")).alias(
         "late_share"))
+
+
+def column_profile(table_name: str, df: DataFrame) -> DataFrame:
+    """One row per column of a table: its rows, and the column's values and different values, nulls aside."""
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"), *[
+        F.struct(F.lit(c).alias("column_name"), F.count(c).alias("non_null"), F.count_distinct(c).alias("distinct_values")).alias(f"_{i}")
+        for i, c in enumerate(df.columns)])
+    return (counts.select("row_count", F.explode(F.array(*[f"_{i}" for i in range(len(df.columns))])).alias("_c"))
+            .select(F.lit(table_name).alias("table_name"), "_c.column_name", "row_count", "_c.non_null", "_c.distinct_values"))

@@ -24,25 +24,29 @@ def read_fixed_width_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("source_file"))
 
 
-def read_tsv(spark: SparkSession, path: str) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, quote: str = "") -> DataFrame:
     """Tab-separated history with a header of the standard field names; all strings.
 
-    Quoting is off so that quotes inside values are kept as text.
+    Quoting is off so that quotes inside values are kept as text. Name the ``quote`` character of files
+    that quote values; a doubled one then stands for itself.
     """
     return (
         spark.read.schema(_string_schema(RAW_FIELDS))
         .option("sep", "\t").option("header", True).option("enforceSchema", False)
-        .option("quote", "")
+        .option("quote", quote).option("escape", quote or "\\")
         .csv(path)
         .select(*RAW_FIELDS, F.col("_metadata.file_path").alias("source_file"))
     )
 
 
 def read_csv_positional(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated history; its own header is skipped and columns are named by position."""
+    """Comma-separated history; its own header is skipped and columns are named by position.
+
+    Quoted values write a quote as two.
+    """
     return (
         spark.read.schema(_string_schema(CSV_HEADER))
-        .option("header", True).option("enforceSchema", True)
+        .option("header", True).option("enforceSchema", True).option("escape", '"')
         .csv(path)
         .select(*CSV_HEADER, F.col("_metadata.file_path").alias("source_file"))
     )
@@ -55,7 +59,7 @@ def read_product_xml(spark: SparkSession, path: str, row_tag: str = "product",
     With the default explicit schema, model numbers stay text. Pass ``schema=None`` to
     let Spark infer types, which costs an extra pass and reads ``007`` as 7.
     """
-    reader = spark.read.option("rowTag", row_tag)
+    reader = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.xml(path)
