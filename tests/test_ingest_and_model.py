@@ -213,3 +213,24 @@ def test_utc_fields_ignore_session_zone_in_repeated_hour(spark):
         (9, datetime.date(2018, 11, 4), "2018-11", 2018),
         (23, datetime.date(2018, 11, 30), "2018-11", 2018),
         (None, None, None, None)]
+
+
+def test_current_order_is_the_latest_file_or_the_last_batch_record(spark):
+    import datetime
+    from orderlake.plans.model import current_orders
+    from orderlake.schemas import ORDER_FILE_SCHEMA
+    from tests_support import raw_rows
+    raw = raw_rows(spark, [
+        {"order_id": "A", "customer_id": "old", "ingest_file_name": "2018"},
+        {"order_id": "A", "customer_id": None, "ingest_file_name": "2019"},
+        {"order_id": "A", "customer_id": "new", "ingest_file_name": "2019"},
+        {"order_id": "B", "customer_id": "batch", "ingest_file_name": "2019"},
+        {"order_id": None, "customer_id": "nobody", "ingest_file_name": "2019"}])
+    day = datetime.datetime(2020, 1, 1)
+    files = spark.createDataFrame([  # order files made up for the test
+        ("1", day, '{"orderId": "B", "customerId": "first"}'),
+        ("3", day + datetime.timedelta(1), '{"orderId": "B", "customerId": "last"}'),
+        ("2", day + datetime.timedelta(1), '{"orderId": "B", "customerId": "tie"}'),
+        ("9", day + datetime.timedelta(2), '{"orderId": "B", ')], ORDER_FILE_SCHEMA)
+    rows = current_orders(raw, files).select("order_id", "customer_id", "ingest_file_name").collect()
+    assert sorted(map(tuple, rows)) == [("A", "new", "2019"), ("B", "last", "3")]

@@ -146,3 +146,11 @@ def test_merge_replaces_a_version_stored_without_month(spark):
     got = sorted(lake.read("orders").select("order_id", "submitted_yyyy_mm").collect())
     assert got == [("O1", "2020-01"), ("O2", "2018-02")]
     assert all(s["submitted_yyyy_mm"] is not None for s in lake.partitions("orders"))
+
+
+def test_open_finds_the_same_lake_again(spark, scratch):
+    first = Lake.open(spark, f"{scratch}/lake")
+    first.overwrite_dataset(spark.range(3), "numbers")
+    again = Lake.open(spark, f"{scratch}/lake/")
+    assert (again.database, again.read_dataset("numbers").count()) == (first.database, 3)
+    assert Lake.open(spark, f"{scratch}/other").database != first.database
