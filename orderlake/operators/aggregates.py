@@ -1,8 +1,9 @@
-"""Aggregate expressions that stay hash-based.
+"""Aggregate expressions that avoid sorting where groups are few.
 
 ``min``/``max`` of a string column make Spark use sort-based aggregation, which sorts
 every input row. Taking the extreme of the group's distinct values instead runs as an
-object hash aggregate with map-side combining; its per-group buffer is bounded by the
+object hash aggregate with map-side combining, which falls back to sorting only when a
+task holds many groups (``spark.sql.objectHashAggregate.sortBased.fallbackThreshold``); its per-group buffer is bounded by the
 distinct values in the group (a customer's months, an order's files, a product's
 colors), not by the group's rows.
 """

@@ -4,12 +4,9 @@
 the carried (non-key) columns are chosen deterministically: the smallest tuple in the
 given order.
 
-A plain ``min(struct(...))`` over a string makes Spark fall back to sort-based
-aggregation, which sorts every input row on the map side. Instead the distinct carried
-tuples of each key are gathered with ``collect_set`` (an object hash aggregate with
-map-side combining) and the smallest is taken: one shuffle, no sort, and per key a set
-bounded by the distinct carried values (for lineage, the files a record appears in), not
-by its rows.
+A ``min(struct(...))`` over a string makes Spark sort every input row. Repeated rows are
+therefore dropped first, by hashing and already before the shuffle. The smallest tuple is
+then taken from the few different rows that are left.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ def dedup_keep_smallest(df: DataFrame, keys: list[str], carried: list[str]) -> D
     Output columns keep the input order.
     """
     picked = "__smallest"
-    out = df.groupBy(*keys).agg(F.array_min(F.collect_set(F.struct(*carried))).alias(picked))
+    out = df.select(*keys, *carried).distinct().groupBy(*keys).agg(F.min(F.struct(*carried)).alias(picked))
     return out.select(*[
         F.col(f"{picked}.{c}").alias(c) if c in carried else F.col(c) for c in df.columns
         if c in keys or c in carried
