@@ -3,8 +3,11 @@
 A shard holds the contexts whose hash falls to it, in order, and under each context its
 successors. Level one has a context's exact count and quantised backoff weight; monotone pointers in
 Elias-Fano form give the range of its successors in level two, where a successor is
-found by binary search inside that range alone, beside its quantised probability. Tasks map the files
-of the shards and read only the pages that their texts need.
+found by binary search inside that range alone, beside its quantised probability.
+
+Texts come to the tries, not tries to the texts: every stretch of text sends its distinct pairs to their shards once,
+where they are counted and then looked up. A shard's answers go back to one file per stretch, so
+no task reads more than its own, however many shards there are.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.words import find_words, row_sums, slices
+from orderlake.llm.words import find_words, mix, row_sums, slices
 from orderlake.plans.lake import new_run_folder
 
 TOKENS_PER_SHARD = 2_000_000
@@ -27,8 +30,11 @@ _START, _END = np.uint64(1), np.uint64(2)
 _DISCOUNT = 0.75
 _ADDED = 0.1  # to every unigram count
 _STEPS = 24  # quantisation steps per factor of ten
+_NEVER = 255  # code of a probability of 0
+_VALUES = np.append(10 ** (np.arange(_NEVER) / -_STEPS), 0)
 _PARTS = {"contexts": np.uint64, "counts": np.int64, "backoffs": np.uint8, "high": np.uint64, "ranks": np.int64,
           "successors": np.uint32, "probabilities": np.uint8}
+_ANSWERS = ("counts", "backoffs", "probabilities")
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,38 +58,57 @@ def _tail(token: np.ndarray) -> np.ndarray:
     return (token & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def _sum_pairs(context: np.ndarray, successor: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+def _distinct_pairs(context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts pairs, and where in it each distinct pair begins."""
     order = np.lexsort((successor, context))
-    context, successor, n = context[order], successor[order], n[order]
-    new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (successor[1:] != successor[:-1]))[:len(context)])
-    return context[new], successor[new], np.add.reduceat(n, new) if len(new) else n
+    context, successor = context[order], successor[order]
+    return order, np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (successor[1:] != successor[:-1]))[:len(context)])
+
+
+def _begins(context: np.ndarray) -> np.ndarray:
+    """Where each context begins among sorted pairs."""
+    return np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
+
+
+def _sum_pairs(context: np.ndarray, successor: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    order, new = _distinct_pairs(context, successor)
+    return context[order][new], successor[order][new], np.add.reduceat(n[order], new) if len(new) else n
+
+
+def _name(token: np.ndarray) -> int:
+    """What a stretch of text is called: a hash of its tokens in order, so reading it again gives the same."""
+    return int(np.add.reduce(mix(token ^ mix(np.arange(len(token), dtype=np.uint64)))).view(np.int64))
 
 
 def _pairs(shards: int):
-    """Counted pairs of a stretch of text, packed by shard."""
+    """The distinct pairs of each stretch of text with their counts in training texts, packed by shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            token, before, _ = tokens(batch["text"])
-            context, successor, n = _sum_pairs(before, _tail(token), np.ones(len(token), np.int64))
-            to = np.searchsorted(_shard(context, shards), np.arange(shards + 1))
-            cut = lambda x: [x[a:b].tobytes() for a, b in zip(to[:-1], to[1:], strict=True)]
-            yield pa.RecordBatch.from_pydict({"shard": np.arange(shards), "contexts": cut(context), "successors": cut(successor), "n": cut(n.astype(np.uint32))})
+            token, before, first = tokens(batch["text"])
+            training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(first))
+            context, successor, n = _sum_pairs(before, _tail(token), training.astype(np.int64))
+            owner = _shard(context, shards)  # in order, as contexts are
+            at = _begins(owner)
+            cut = lambda x: [x[a:b].tobytes() for a, b in zip(at, np.append(at[1:], len(x)), strict=True)]
+            yield pa.RecordBatch.from_pydict({"shard": owner[at], "stretch": np.full(len(at), _name(token)), "contexts": cut(context),
+                                              "successors": cut(successor), "n": cut(n.astype(np.uint32))})
 
     return run
 
 
 def _quantised(x: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-np.log10(x) * _STEPS), 0, 255).astype(np.uint8)
+    return np.clip(np.round(-np.log10(x) * _STEPS), 0, _NEVER - 1).astype(np.uint8)
 
 
-def _build(folder: str):
-    """Write the trie of one shard; a task that runs again writes the same bytes to a file of its own."""
+def _answer(folder: str):
+    """Write the trie of one shard and look up in it what each stretch has asked; a task that runs again writes a file of its own."""
 
     def run(packed: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(packed[name].to_pylist()), kind)
         context, successor, n = _sum_pairs(join("contexts", np.uint64), join("successors", np.uint32), join("n", np.uint32).astype(np.int64))
-        at = np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
+        context, successor, n = context[n > 0], successor[n > 0], n[n > 0]
+        at = _begins(context)
         pointers = np.append(at, len(context))
         counts = np.add.reduceat(n, at) if len(at) else n
         kinds = np.diff(pointers)
@@ -100,7 +125,29 @@ def _build(folder: str):
         with store.open_output_stream(f"{path}/{name}") as out:
             for key, kind in _PARTS.items():
                 out.write(np.ascontiguousarray(parts[key], kind).tobytes() + bytes(-parts[key].nbytes % 8))
-        return pa.table({"shard": [shard], "name": [name], "tokens": [int(n.sum())], "sizes": [[len(parts[key]) for key in _PARTS]]})
+        trie = Trie(folder, name, [len(parts[key]) for key in _PARTS])
+        found = [trie.look_up(np.frombuffer(c, np.uint64), np.frombuffer(t, np.uint32))
+                 for c, t in zip(packed["contexts"].to_pylist(), packed["successors"].to_pylist(), strict=True)]
+        once = np.arange(len(found)) == 0  # the shard's totals stand in one of its rows
+        return pa.table({"stretch": packed["stretch"], "shard": packed["shard"], "tokens": once * int(n.sum()), "kinds": once * len(at)}
+                        | {key: [x[i].tobytes() for x in found] for i, key in enumerate(_ANSWERS)})
+
+    return run
+
+
+def _store(folder: str):
+    """Write what all shards have answered to one stretch into its file. Equal stretches have equal answers and share it."""
+
+    def run(answers: pa.Table) -> pa.Table:
+        by_shard = dict(zip(answers["shard"].to_pylist(), range(len(answers)), strict=True))
+        rows = answers.take([by_shard[shard] for shard in sorted(by_shard)])
+        store, path = fs.FileSystem.from_uri(folder)
+        draft = f"{path}/{np.random.default_rng().integers(2**62)}.draft"
+        with store.open_output_stream(draft) as out:
+            for key in _ANSWERS:
+                out.write(b"".join(rows[key].to_pylist()))
+        store.move(draft, f"{path}/{answers['stretch'][0].as_py()}.answers")
+        return pa.table({key: [sum(answers[key].to_pylist())] for key in ("tokens", "kinds")})
 
     return run
 
@@ -132,7 +179,7 @@ class Trie:
         return word * 64 + inside - i
 
     def probability(self, at: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """Discounted probability of each successor below the context at ``at``; 0 where it was never seen."""
+        """Code of the discounted probability of each successor below the context at ``at``."""
         places, which = np.unique(at, return_inverse=True)
         low, end = self.pointer(places)[which], self.pointer(places + 1)[which]
         high = end.copy()
@@ -142,34 +189,45 @@ class Trie:
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
         found = low < end
         found[found] = self.successors[low[found]] == successor[found]
-        out = np.zeros(len(at))
-        out[found] = 10 ** (self.probabilities[low[found]] / -_STEPS)
+        out = np.full(len(at), _NEVER, np.uint8)
+        out[found] = self.probabilities[low[found]]
         return out
 
+    def look_up(self, context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Count and backoff code of each distinct context of sorted pairs, and the probability code of each pair."""
+        begin = _begins(context)
+        at, known = self.find(context[begin])
+        counts, backoffs = np.zeros(len(at), np.int64), np.zeros(len(at), np.uint8)
+        counts[known], backoffs[known] = self.counts[at[known]], self.backoffs[at[known]]
+        each = np.diff(np.append(begin, len(context)))
+        at, known = np.repeat(at, each), np.repeat(known, each)
+        probabilities = np.full(len(context), _NEVER, np.uint8)
+        probabilities[known] = self.probability(at[known], successor[known])
+        return counts, backoffs, probabilities
 
-def _scores(folder: str, files: dict[int, tuple[str, list[int]]], shards: int, total: int, kinds: int, texts: int):
+
+def _scores(folder: str, total: int, kinds: int, texts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = fs.FileSystem.from_uri(folder)
         for batch in slices(batches, "text", _SLICE_BYTES):
             token, before, first = tokens(batch["text"])
-            count = np.where(token == _END, texts, 0)
-            backoff, seen = np.ones(len(token)), np.zeros(len(token))
-            owner = _shard(token, shards), _shard(before, shards)
-            order = [np.argsort(x, kind="stable") for x in owner]
-            to = [np.searchsorted(x[o], np.arange(shards + 1)) for x, o in zip(owner, order, strict=True)]
-            for shard, (name, sizes) in files.items():
-                trie = Trie(folder, name, sizes)
-                mine = order[0][to[0][shard]:to[0][shard + 1]]
-                at, known = trie.find(token[mine])
-                count[mine[known]] = trie.counts[at[known]]
-                mine = order[1][to[1][shard]:to[1][shard + 1]]
-                at, known = trie.find(before[mine])
-                mine, at = mine[known], at[known]
-                backoff[mine] = 10 ** (trie.backoffs[at] / -_STEPS)
-                seen[mine] = trie.probability(at, _tail(token[mine]))
+            order, new = _distinct_pairs(before, _tail(token))
+            pair = np.empty(len(token), np.int64)
+            pair[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(token))))
+            contexts = np.unique(before)
+            with store.open_input_file(f"{path}/{_name(token)}.answers") as file:
+                answers = file.read()
+            counts = np.frombuffer(answers, np.int64, len(contexts))
+            backoffs = np.frombuffer(answers, np.uint8, len(contexts), 8 * len(contexts))
+            probabilities = np.frombuffer(answers, np.uint8, len(new), 9 * len(contexts))
+            # every word is also the context of what follows it
+            end = token == _END
+            count = np.where(end, texts, counts[np.searchsorted(contexts, np.where(end, _START, token))])
             base = (count + _ADDED) / (total + _ADDED * (kinds + 1))
+            score = _VALUES[probabilities[pair]] + _VALUES[backoffs[np.searchsorted(contexts, before)]] * base
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].cast(pa.int64()), "held_out": batch["held_out"], "n_tokens": np.diff(first), "n_known": row_sums(count > 0, first),
-                "train_tokens": np.full(len(batch), total), "base_score": row_sums(np.log10(base), first), "score": row_sums(np.log10(seen + backoff * base), first)})
+                "train_tokens": np.full(len(batch), total), "base_score": row_sums(np.log10(base), first), "score": row_sums(np.log10(score), first)})
 
     return run
 
@@ -180,17 +238,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``docs`` needs (doc_id, text); other columns are ignored. Returns one row per input row: doc_id, held_out,
     n_tokens (lower-cased words and one end), n_known (seen in training), train_tokens, base_score (by single words) and score (by
     word pairs, backing off to single words). A null, empty or blank text is one end. A null ``held_out`` counts as
-    true. Without any training text, all tokens are equally unlikely.
+    true. Without any training text, all tokens are equally unlikely. ``docs`` is read twice and has to give its rows in the
+    same order, as stored tables do; checkpoint the result of a shuffle first.
     """
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    training = texts.where(~F.col("held_out")).select("text")
-    size, n_texts = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
+    training = F.count_if(~F.col("held_out"))
+    size, n_texts = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), training).first()
     shards = max(LEAST_SHARDS, size // (6 * TOKENS_PER_SHARD))
     folder = new_run_folder(docs.sparkSession, "tries")
     folder = folder if ":" in folder else f"file://{folder}"
-    built = (training.mapInArrow(_pairs(shards), "shard long, contexts binary, successors binary, n binary").groupBy("shard")
-             .applyInArrow(_build(folder), "shard long, name string, tokens long, sizes array<long>").collect())  # a row per shard
-    files = {row["shard"]: (row["name"], row["sizes"]) for row in built}
-    total, kinds = sum(row["tokens"] for row in built), sum(row["sizes"][0] for row in built)  # the start stands for the end
-    return texts.mapInArrow(_scores(folder, files, shards, total, kinds, n_texts),
+    answers = (texts.mapInArrow(_pairs(shards), "shard long, stretch long, contexts binary, successors binary, n binary").groupBy("shard")
+               .applyInArrow(_answer(folder), "stretch long, shard long, tokens long, kinds long, counts binary, backoffs binary, probabilities binary"))
+    stored = answers.groupBy("stretch").applyInArrow(_store(folder), "tokens long, kinds long")
+    total, kinds = stored.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in stored.columns]).first()  # the start stands for the end
+    return texts.mapInArrow(_scores(folder, total, kinds, n_texts),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
