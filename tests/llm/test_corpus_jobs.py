@@ -150,6 +150,25 @@ def test_word_pairs_predict_held_out_texts(spark):
     assert {r.doc_id: (r.n_tokens, r.n_known) for r in got if r.doc_id >= 300} == {300: (1, 1), 301: (3, 3)}
 
 
+def test_equal_stretches_share_their_answers(spark):
+    """Each of the four tasks has one text, and all texts are equal; three of them are learned from."""
+    docs = spark.range(0, 4, 1, 4).select(F.col("id").alias("doc_id"), F.lit("a b A").alias("text"))
+    counts, total = {"a": 6, "b": 3, "end": 3}, 12
+    base = {t: (c + 0.1) / (total + 0.1 * 4) for t, c in counts.items()}
+    pairs = [("a", 3, 3, 1), ("b", 3, 6, 2), ("a", 3, 3, 1), ("end", 3, 6, 2)]  # token, pair count, context count, successors
+    score = sum(np.log10((n - 0.75) / c + 0.75 * kinds / c * base[t]) for t, n, c, kinds in pairs)
+    got = ngram_trie.score_texts(docs, F.col("doc_id") == 3).collect()
+    assert sorted((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(i, i == 3, 4, 4, 12) for i in range(4)]
+    assert all(abs(r.base_score - sum(np.log10(base[t]) for t, *_ in pairs)) < 1e-9 and abs(r.score - score) < 0.1 for r in got)
+
+
+def test_scores_without_training_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    got = ngram_trie.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in got) == [(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0)]
+    assert ngram_trie.score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
 def test_fluency_separates_junk(spark):
     rng = np.random.default_rng(2)
     syllables = ["an", "the", "ing", "er", "on", "re"]
