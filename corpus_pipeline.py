@@ -15,36 +15,52 @@ from orderlake.llm.queries import tokenizer_file
 from orderlake.plans.lake import new_run_folder
 
 
-def _with(docs: DataFrame, decided: DataFrame, *columns: str) -> DataFrame:
-    """``docs`` with further columns by doc_id, under names that documents do not use."""
-    return docs.join(decided.select("doc_id", *[F.col(c).alias(f"_{c}") for c in columns]), "doc_id")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that is never null, and equal only where doc_id and text are."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+
+
+def _as_ids(keyed: DataFrame) -> DataFrame:
+    """Documents that go by their key instead of their doc_id."""
+    return keyed.withColumn("_doc_id", F.col("doc_id")).withColumn("doc_id", F.col("_key"))
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves too much."""
-    kept = repetition.repetition_rules(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed = _keyed(docs)
+    kept = repetition.repetition_rules(_as_ids(keyed)).where("kept").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, null ids last, and one of its rows if it is repeated."""
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicates(_as_ids(keyed)).groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("group"), F.count("*").alias("rows"))
+    ids = keyed.select("_key", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key", "rows"))
+    kept = groups.join(ids, "_key").groupBy("group").agg(first.alias("first")).select("first._key", "first.rows").checkpoint()
+    # only repeated rows are brought together
+    single = keyed.join(kept.where("rows = 1"), "_key", "left_semi")
+    repeated = keyed.join(kept.where("rows > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that recur in the corpus out of the texts."""
-    cut = repeats.remove_repeats(docs)
-    changed = {"text": F.when(F.col("_n_removed") > 0, F.col("_kept_text")).otherwise(F.col("text")),
-               "n_chars": F.when(F.col("_n_removed") > 0, F.length("_kept_text")).otherwise(F.col("n_chars"))}
-    joined = _with(docs, cut, "n_removed", "kept_text")
-    return joined.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(c) for c in docs.columns])
+    carried = ["_doc_id", *[c for c in docs.columns if c != "doc_id"]]
+    cut = repeats.remove_repeats(_as_ids(_keyed(docs)), carried=tuple(carried))
+    changed = {"doc_id": F.col("_doc_id"), "text": F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")),
+               "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))}
+    return cut.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents so that the sources have their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0")
-    return _with(docs, copies, "copies").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
+    keyed = _keyed(docs)
+    copies = (mixing.mix_sources(_as_ids(keyed)).where("copies > 0")
+              .select(F.col("doc_id").alias("_key"), F.col("source").alias("_source"), F.col("copies").alias("_copies")).distinct())
+    same = (keyed["_key"] == copies["_key"]) & keyed["source"].eqNullSafe(copies["_source"])
+    return keyed.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.llm.words import Words, find_words, mix, row_sums, slices
 
@@ -83,7 +84,7 @@ def _long_prefixes(size: int, run: int):
     return find
 
 
-def _cut(size: int):
+def _cut(size: int, carried: tuple[str, ...]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = find_words(batch["text"])
@@ -101,20 +102,20 @@ def _cut(size: int):
             offsets = np.append(0, np.cumsum(inside))[words.offsets]
             text = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(data[inside])).cast(pa.string())
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].cast(pa.int64()), "n_words": np.diff(words.first),
-                                              "n_removed": row_sums(~kept, words.first), "kept_text": text})
+                                              "n_removed": row_sums(~kept, words.first), "kept_text": text} | {c: batch[c] for c in carried})
 
     return cut
 
 
-def remove_repeats(docs: DataFrame, size: int = WINDOW, run: int = RUN) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = WINDOW, run: int = RUN, carried: tuple[str, ...] = ()) -> DataFrame:
     """Take out every word inside a window of ``size`` words that also starts anywhere else in the corpus.
 
     ``docs`` needs (doc_id, text); other columns are ignored. Returns one row per input row:
-    doc_id, n_words, n_removed and kept_text (the other words, joined by one space). All
+    doc_id, n_words, n_removed, kept_text (the other words, joined by one space) and the ``carried`` columns of ``docs`` as they are. All
     occurrences go, the first included. Texts with fewer words than a window, null and empty ones
     lose nothing. Rows that repeat a doc_id count as occurrences, and lose what any of them repeats.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", *[c for c in carried if c != "text"])
     # both joins to the texts are the same outer join, so that one shuffle of the texts serves them
     found = texts.mapInArrow(_first_prefixes(size, run), "doc_id long, at int, prefix long")
     for name, next_step in (("shared", _long_prefixes(size, run)), ("repeated", None)):
@@ -123,4 +124,5 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, run: int = RUN) -> DataF
         marked = texts.join(below, "doc_id", "left")
         if next_step:
             found = marked.mapInArrow(next_step, "doc_id long, at int, prefix long")
-    return marked.mapInArrow(_cut(size), "doc_id long, n_words long, n_removed long, kept_text string")
+    schema = T.StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
+    return marked.mapInArrow(_cut(size, carried), T.StructType([*schema, *[docs.schema[c] for c in carried]]))

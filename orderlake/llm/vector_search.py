@@ -98,13 +98,16 @@ def search_vectors(vectors: DataFrame, asked: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` needs vec_id and vector, an array of whole numbers below 2**20 or so, for which
     products are exact; other columns are ignored. Returns query_id, rank (from 1), vec_id and score; equal scores go to the smaller
-    vec_id. Rows with the query's own vec_id are no candidates, and vectors are compared only with others of their
+    vec_id. Repeated rows count once. Differing vectors under one vec_id all take part, as one query and one candidate, whose score is
+    the largest product of any of them. Rows with the query's own vec_id are no candidates, and vectors are compared only with others of their
     length. Null and empty vectors, and those with a null, take no part; a query without candidates gives no row.
     """
     known = vectors.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
-    known = known.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"),
-                         F.size("vector").alias("length"), asked.alias("asks"))
-    rows, queries = known.agg(F.count("*"), F.count_if("asks")).first()
+    known = known.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"), asked.alias("asks"))
+    known = known.groupBy("vec_id", "vector").agg(F.bool_or("asks").alias("asks")).withColumn("length", F.size("vector"))
+    per_id = known.groupBy("vec_id").agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries"))
+    rows, queries, most = per_id.agg(*[F.coalesce(x, F.lit(0)) for x in (F.sum("rows"), F.sum("queries"), F.max("rows"))]).first()
+    enough = k * max(1, most)  # so many vectors belong to at least k ids
     shards, blocks = max(1, -(-rows // SHARD)), max(1, -(-queries // QUERY_BLOCK))
     part = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -116,11 +119,13 @@ def search_vectors(vectors: DataFrame, asked: Column, k: int = 5) -> DataFrame:
                           F.lit(False).alias("asks"), F.lit(_LOWEST).alias("floor"))
     asking = known.where("asks").select("length", part(blocks, 2).alias("block"), "vec_id", "vector", "asks")
     search = lambda questions: (stored.unionByName(questions.select(*columns)).groupBy(*cell)
-                                .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
+                                .applyInArrow(_search(enough), "query_id long, vec_id long, score long")
+                                .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     first = search(asking.select("*", home.alias("shard"), F.lit(_LOWEST).alias("floor"))).checkpoint()
-    kth = first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*").alias("n")).where(F.col("n") >= k)
+    kth = first.groupBy("query_id").agg(F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k - 1)).alias("kth"))
     onward = (asking.join(kth, F.col("vec_id") == F.col("query_id"), "left").withColumn("floor", F.coalesce("kth", F.lit(_LOWEST)))
               .select("*", every(shards).alias("shard")).where(F.col("shard") != home))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (first.unionByName(search(onward)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    found = first.unionByName(search(onward)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

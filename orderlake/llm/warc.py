@@ -32,13 +32,15 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     ``pages`` needs (page_id, url, html); other columns are ignored. The payload is the html in UTF-8, null
     as empty. Of pages with equal payloads, the one with the largest page_id is a response; the others are
-    revisit records, which name it and carry no payload. Control characters and blanks in a url are escaped, and a null url is empty.
+    revisit records, which name it and carry no payload. A null page_id counts as the smallest; its record has a random id and no page number,
+    and is a response if no page with a page_id has its payload. Control characters and blanks in a url are escaped, and a null url is empty.
     """
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    digests = pages.select("page_id", payload_digest(F.col("payload")).alias("digest"), F.length("payload").alias("bytes"))
+    pages = pages.withColumn("digest", payload_digest(F.col("payload"))).withColumn("bytes", F.length("payload"))
+    digests = pages.select("page_id", "digest", "bytes")
     repeated = digests.groupBy("digest", "bytes").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = (digests.join(repeated, ["digest", "bytes"]).where(F.col("page_id") != F.col("first"))
-                .select("page_id", F.col("first").alias("refers_to")).distinct().checkpoint())
+    revisits = (digests.join(repeated, ["digest", "bytes"]).where(F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first")))
+                .select(F.col("page_id").alias("of_page"), F.col("digest").alias("of_digest"), F.col("bytes").alias("of_bytes"), F.col("first").alias("refers_to")).distinct().checkpoint())
     if revisits.count() <= SMALL:  # payloads then stay where they are
         revisits = F.broadcast(revisits)
     http = F.concat(F.lit(_HTTP), F.length("payload").cast("string"), F.lit(_GAP))
@@ -46,15 +48,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">\r\n"))
     fields = F.concat(
         F.lit("WARC-Type: "), F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"),
-        F.lit("\r\nWARC-Record-ID: "), name(F.col("page_id")),
+        F.lit("\r\nWARC-Record-ID: "), F.coalesce(name(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">\r\n"))),
         F.coalesce(F.concat(F.lit("WARC-Refers-To: "), name(F.col("refers_to"))), F.lit("")),
         F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), payload_digest(F.col("payload")),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.length(http.cast("binary")) + F.length(kept)).cast("string"), F.lit(_GAP))
     record = F.concat(F.lit(MAGIC), fields, http, kept.cast("string"))
     # the line separator is the gap that ends a record
-    (pages.join(revisits, "page_id", "left").select(record.alias("value"))
+    same = F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("digest") == F.col("of_digest")) & (F.col("bytes") == F.col("of_bytes"))
+    (pages.join(revisits, same, "left").select(record.alias("value"))
      .write.option("lineSep", _GAP).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
