@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import kneser_ney, mixing, near_duplicates, ngram_trie, pair_bpe, repeats, repetition, token_counts, vector_search, warc
+from orderlake.llm import digest_index, fill_in_middle, kneser_ney, mixing, near_duplicates, ngram_trie, pair_bpe, repeats, repetition, token_counts, vector_search, warc
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,15 @@ def score_with_trie(spark: SparkSession, base_dir: str) -> DataFrame:
     """log10 probability of every document under a word-pair model that a fixed tenth of them is held out from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return ngram_trie.score_texts(table(spark, base_dir, "documents"), held_out)
+
+
+def move_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example by lines, and the text rebuilt from it, as digests."""
+    moved = fill_in_middle.fill_in_middle(table(spark, base_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def drop_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document stays for each text, blanks aside, by a new digest index of the whole table."""
+    return digest_index.DigestIndex(spark).add(table(spark, base_dir, "documents"))
