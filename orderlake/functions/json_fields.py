@@ -20,11 +20,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: Column) -> Column:
     """JSON object text to map<string,string>; null when the text is not exactly one JSON object.
 
-    Spark stops reading at the end of the first value. Inside brackets, anything after it
-    is an error or a second element.
+    Spark stops reading at the end of the first value. So the text is read as the first of two
+    elements, and the second, which names a hash of the text, has to come back right after it. A text
+    cannot hold its own hash, so none can close the array itself.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    mark = F.xxhash64(text).cast("string")
+    both = F.concat(F.lit("["), text, F.lit(',{"end":"'), mark, F.lit('"}]'))
+    values = F.from_json(both, "array<map<string,string>>", _STRICT)
+    complete = (F.size(values) == 2) & (F.get(values, 1)["end"] == mark)
+    return F.when(complete, F.get(values, 0))
 
 
 def parse_object_array(text: Column) -> Column:

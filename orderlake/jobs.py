@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import baskets, entities, quality, sales
+from orderlake.plans import baskets, documents, entities, history, quality, recommendations, sales
 from orderlake.plans.ingest import (
     ingest_csv_orders,
     ingest_fixed_width_orders,
@@ -444,6 +444,23 @@ def run_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_orders(f.raw, f.order_files.unionByName(read_input(spark, base_dir, "order_update_files")))
 
 
+def run_order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export every current order with its lines as one JSON document, in the layout of arriving order files."""
+    f = frames(spark, base_dir)
+    files = f.order_files.unionByName(read_input(spark, base_dir, "order_update_files"))
+    lake = Lake.create(spark)
+    stored = lake.dataset_path("order_documents")
+    documents.order_documents(f.raw, files).write.parquet(stored)
+    documents.as_order_json(spark.read.parquet(stored)).write.text(lake.dataset_path("order_documents_json"))
+    return spark.read.parquet(stored)
+
+
+def run_product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten products to offer each customer next, learned from all orders before July 2019."""
+    f = frames(spark, base_dir)
+    return recommendations.recommend_products(f.orders, f.line_items, "2019-07-01T00:00:00Z")
+
+
 def run_late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month, streamed orders whose file arrived after the month had closed."""
     files = RawInputs.load(spark, base_dir).order_files
@@ -503,6 +520,28 @@ def run_rebuild_month_partition(spark: SparkSession, base_dir: str,
         F.count(F.lit(1)).alias("order_rows"))
 
 
+def run_retract_source_file(spark: SparkSession, base_dir: str, file_name: str | None = None) -> DataFrame:
+    """Load all batch files, withdraw one of them, and count the rows that each other file has left in every table.
+
+    The file defaults to the last one of the tab-separated history.
+    """
+    inputs = RawInputs.load(spark, base_dir)
+    lake = Lake.create(spark)
+    history.store_history(lake, LakeFrames.from_inputs(inputs).raw)
+    history.withdraw_file(lake, file_name or inputs.tsv_rows.agg(F.max("source_file")).first()[0])
+    return history.rows_per_file(lake)
+
+
+def run_anonymize_inactive_customers(spark: SparkSession, base_dir: str, cutoff: str = "2019-01-01T00:00:00Z") -> DataFrame:
+    """Take personal data off the orders of customers without an order since ``cutoff``, in the stored orders and raw rows."""
+    f = frames(spark, base_dir)
+    lake = Lake.create(spark)
+    history.store_history(lake, f.raw)
+    lake.insert_rows(f.stream_orders, "orders", "stream_orders-static")
+    history.anonymize_inactive_customers(lake, cutoff)
+    return lake.read("orders").select("order_id", "submitted_at", "customer_id", "sales_rep_id", *[f"shipping_address_{c}" for c in documents.ADDRESS], "ingest_file_name")
+
+
 def run_upsert_orders_from_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge streamed orders into batch-built ``orders`` by order id, latest arrival wins."""
     inputs = RawInputs.load(spark, base_dir)

@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +31,16 @@ from orderlake.schemas import HISTORY_LOAD, LOAD_ID, TABLE_SCHEMAS
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+DROPPED_AT_ONCE = 500  # partitions in one statement
+
 # Partition columns of each stored table, outermost first.
 PARTITIONS: dict[str, list[str]] = {
     "sales_reps": [],
     "orders": ["submitted_yyyy_mm", LOAD_ID],
     "line_items": [LOAD_ID],
     "products": [],
+    "batched_orders": [LOAD_ID],
+    "record_files": [LOAD_ID],
 }
 
 
@@ -171,8 +175,8 @@ class Lake:
         return self.spark.read.parquet(self.dataset_path(name))
 
     # -- managed tables ---------------------------------------------------------------
-    def replace_table(self, df: DataFrame, table: str, load_id: str = HISTORY_LOAD) -> None:
-        """Drop and rebuild a managed table from ``df`` (published columns, in order)."""
+    def replace_table(self, df: DataFrame, table: str, load_id: str | Column = HISTORY_LOAD) -> None:
+        """Drop and rebuild a managed table from ``df`` (published columns, in order); a column names each row's load."""
         parts = PARTITIONS.get(table, [])
         out = df
         if LOAD_ID in parts:
@@ -201,8 +205,8 @@ class Lake:
         self.drop_loads(table, HISTORY_LOAD)
         self.insert_rows(df, table, HISTORY_LOAD)
 
-    def insert_rows(self, df: DataFrame, table: str, load_id: str) -> None:
-        """Write rows as load ``load_id`` of a fact table, replacing that load's partitions.
+    def insert_rows(self, df: DataFrame, table: str, load_id: str | Column) -> None:
+        """Write rows as load ``load_id`` of a fact table (a column: each row's own), replacing that load's partitions.
 
         Only partitions present in ``df`` for this load are replaced, so writing the same
         load twice stores its rows once. The dynamic overwrite mode is set on the given
@@ -234,11 +238,11 @@ class Lake:
     def drop_partitions(self, table: str, match: Callable[[dict], bool]) -> int:
         """Drop every partition whose full spec satisfies ``match``; returns how many."""
         specs = [s for s in self.partitions(table) if match(s)]
-        if specs:
+        for at in range(0, len(specs), DROPPED_AT_ONCE):
             clauses = ", ".join(
                 "PARTITION (" + ", ".join(
                     f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + ")"
-                for spec in specs)
+                for spec in specs[at:at + DROPPED_AT_ONCE])
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {clauses}")
         return len(specs)
 

@@ -29,7 +29,7 @@ from orderlake.functions.cleaning import (
     utc_month,
 )
 from orderlake.functions.json_fields import field, parse_object, parse_object_array
-from orderlake.operators.dedup import dedup_keep_smallest
+from orderlake.operators.dedup import ROWS, count_distinct_rows, dedup_keep_smallest
 from orderlake.schemas import (
     LINE_ITEMS_SCHEMA,
     ORDERS_SCHEMA,
@@ -142,12 +142,13 @@ def current_orders(raw: DataFrame, files: DataFrame) -> DataFrame:
     What remains equal is decided by the values, column by column; nulls lose.
     """
     values = ["submitted_at", "submitted_yyyy_mm", *[c for c in ORDER_KEY if c not in ("order_id", "submitted_at")]]
-    batch = typed_order_rows(raw).select(
+    # the lines of an order are reduced to its different records before any are compared
+    batch = count_distinct_rows(typed_order_rows(raw).drop("ingested_at")).select(
         "*", utc_month("submitted_at").alias("submitted_yyyy_mm"), F.lit(None).cast("timestamp").alias("arrived_at"))
-    streamed = order_rows_from_files(parse_order_files(files), extra=("arrived_at",))
+    streamed = order_rows_from_files(parse_order_files(files), extra=("arrived_at",)).drop("ingested_at").withColumn(ROWS, F.lit(1).cast("long"))
     rows = batch.withColumn("streamed", F.lit(False)).unionByName(streamed.withColumn("streamed", F.lit(True)))
     latest = F.max(F.struct("streamed", "arrived_at", "ingest_file_name", *values)).alias("latest")
-    return (rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest)
+    return (rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest, F.sum(ROWS).alias(ROWS)).where(F.col(ROWS) > 0)
             .select("order_id", *[f"latest.{c}" for c in values], "latest.ingest_file_name"))
 
 

@@ -61,6 +61,11 @@ _FIXED = ",\n    ".join(
 _TSV = ",\n    ".join(f"nullif({n}, 'null') AS {n}" for n in RAW_FIELDS)
 _CSV = ",\n    ".join(f"nullif(\"{c}\", 'null') AS {n}" for c, n in zip(CSV_HEADER, RAW_FIELDS))
 
+_ORDER_VALUES = """submitted_at, order_id, customer_id, sales_rep_id, shipping_address_attention,
+    shipping_address_address, shipping_address_city, shipping_address_state, shipping_address_zip"""
+_REP_VALUES = """sales_rep_id, sales_rep_ssn, sales_rep_first_name, sales_rep_last_name, sales_rep_address,
+    sales_rep_city, sales_rep_state, sales_rep_zip, _error_ssn_format"""
+
 LAKE_TABLES_CTE = f"""
 WITH fixed AS (
   SELECT {_FIXED},
@@ -73,25 +78,26 @@ WITH fixed AS (
     source_file AS ingest_file_name FROM batch_csv_rows
 ), raw AS (
   SELECT * FROM fixed UNION ALL SELECT * FROM tsv UNION ALL SELECT * FROM csv
+), typed_reps AS (
+  SELECT sales_rep_id, {_int("replace(sales_rep_ssn, '-', '')", "BIGINT")} AS sales_rep_ssn,
+      sales_rep_first_name, sales_rep_last_name, sales_rep_address, sales_rep_city,
+      sales_rep_state, {_int("sales_rep_zip")} AS sales_rep_zip, ingest_file_name,
+      coalesce(contains(sales_rep_ssn, '-'), false) AS _error_ssn_format FROM raw
 ), sales_reps AS (
   SELECT sales_rep_id, sales_rep_ssn, sales_rep_first_name, sales_rep_last_name,
     sales_rep_address, sales_rep_city, sales_rep_state, sales_rep_zip,
     min(ingest_file_name) AS ingest_file_name, _error_ssn_format
-  FROM (SELECT sales_rep_id, {_int("replace(sales_rep_ssn, '-', '')", "BIGINT")} AS sales_rep_ssn,
-      sales_rep_first_name, sales_rep_last_name, sales_rep_address, sales_rep_city,
-      sales_rep_state, {_int("sales_rep_zip")} AS sales_rep_zip, ingest_file_name,
-      coalesce(contains(sales_rep_ssn, '-'), false) AS _error_ssn_format FROM raw)
-  GROUP BY ALL
+  FROM typed_reps GROUP BY ALL
+), typed_orders AS (
+  SELECT {_epoch_ts("submitted_at")} AS submitted_at, order_id, customer_id, sales_rep_id,
+      shipping_address_attention, shipping_address_address, shipping_address_city,
+      shipping_address_state, {_int("shipping_address_zip")} AS shipping_address_zip,
+      ingest_file_name FROM raw
 ), batch_orders AS (
   SELECT submitted_at, {_month("submitted_at")} AS submitted_yyyy_mm, order_id, customer_id,
     sales_rep_id, shipping_address_attention, shipping_address_address, shipping_address_city,
     shipping_address_state, shipping_address_zip, min(ingest_file_name) AS ingest_file_name
-  FROM (SELECT {_epoch_ts("submitted_at")} AS submitted_at, order_id, customer_id, sales_rep_id,
-      shipping_address_attention, shipping_address_address, shipping_address_city,
-      shipping_address_state, {_int("shipping_address_zip")} AS shipping_address_zip,
-      ingest_file_name FROM raw)
-  GROUP BY submitted_at, order_id, customer_id, sales_rep_id, shipping_address_attention,
-    shipping_address_address, shipping_address_city, shipping_address_state, shipping_address_zip
+  FROM typed_orders GROUP BY {_ORDER_VALUES}
 ), batch_line_items AS (
   SELECT order_id, product_id, {_int("product_quantity")} AS product_quantity,
     {_money("product_sold_price")} AS product_sold_price, ingest_file_name FROM raw
@@ -467,6 +473,29 @@ _QUERIES: dict[str, str] = {
         UNION ALL SELECT submitted_yyyy_mm FROM stream_orders
         WHERE submitted_yyyy_mm IS DISTINCT FROM (SELECT max(submitted_yyyy_mm) FROM batch_orders))
         GROUP BY 1""",
+    "retract_source_file": f"""WITH f AS (SELECT max(source_file) AS name FROM batch_tsv_rows),
+        r AS (SELECT * FROM raw WHERE ingest_file_name <> (SELECT name FROM f))
+        SELECT 'batched_orders' AS table_name, ingest_file_name, count(*) AS row_count FROM r GROUP BY 2
+        UNION ALL SELECT 'line_items', ingest_file_name, count(*) FROM r GROUP BY 2
+        UNION ALL SELECT 'orders', file, count(*) FROM (SELECT min(ingest_file_name) AS file FROM typed_orders
+          WHERE ingest_file_name <> (SELECT name FROM f) GROUP BY {_ORDER_VALUES}) GROUP BY 2
+        UNION ALL SELECT 'sales_reps', file, count(*) FROM (SELECT min(ingest_file_name) AS file FROM typed_reps
+          WHERE ingest_file_name <> (SELECT name FROM f) GROUP BY {_REP_VALUES}) GROUP BY 2""",
+    "anonymize_inactive_customers": """WITH gone AS (SELECT customer_id FROM orders WHERE customer_id IS NOT NULL
+          GROUP BY 1 HAVING max(submitted_at) < TIMESTAMP '2019-01-01'),
+        marked AS (SELECT *, coalesce(customer_id IN (SELECT customer_id FROM gone), false)
+            OR (customer_id IS NULL AND order_id IS NOT NULL AND order_id IN (SELECT order_id FROM orders
+              WHERE order_id IS NOT NULL AND customer_id IN (SELECT customer_id FROM gone))) AS hidden FROM orders)
+        SELECT order_id, submitted_at, CASE WHEN NOT hidden THEN customer_id END AS customer_id, sales_rep_id,
+          CASE WHEN NOT hidden THEN shipping_address_attention END AS shipping_address_attention,
+          CASE WHEN NOT hidden THEN shipping_address_address END AS shipping_address_address,
+          CASE WHEN NOT hidden THEN shipping_address_city END AS shipping_address_city, shipping_address_state,
+          CASE WHEN NOT hidden THEN shipping_address_zip END AS shipping_address_zip, ingest_file_name FROM marked""",
+    "stream_load_compaction": """SELECT submitted_yyyy_mm, count(*) FILTER (WHERE history) AS history_rows,
+          count(*) FILTER (WHERE NOT history) AS streamed_rows,
+          CAST(bool_or(NOT history) AS BIGINT) AS stream_loads
+        FROM (SELECT submitted_yyyy_mm, true AS history FROM batch_orders
+          UNION ALL SELECT submitted_yyyy_mm, false FROM stream_orders) GROUP BY 1""",
     "check_table_contracts": _CONTRACT_SQL,
     "full_load_and_answer": """SELECT 'sales_reps' AS table_name, count(*) AS row_count FROM sales_reps
         UNION ALL SELECT 'orders', count(*) FROM orders
@@ -498,6 +527,29 @@ _QUERIES: dict[str, str] = {
         ORDER BY total_profit DESC NULLS LAST, entity_id""",
 }
 
+# Queries on the current version of each order. ``files`` also has the later changes of orders.
+_CURRENT_CTE = f"""WITH versions AS (
+          SELECT true AS streamed, arrived_at, ingest_file_name, submitted_yyyy_mm, {_ORDER_VALUES} FROM stream_orders
+          UNION ALL SELECT DISTINCT false, NULL, ingest_file_name, {_month("submitted_at")}, {_ORDER_VALUES} FROM typed_orders),
+        current_orders AS (SELECT order_id, submitted_at, submitted_yyyy_mm, customer_id, sales_rep_id, shipping_address_attention,
+            shipping_address_address, shipping_address_city, shipping_address_state, shipping_address_zip, ingest_file_name
+          FROM versions WHERE order_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY streamed DESC, arrived_at DESC NULLS LAST, ingest_file_name DESC,
+            {", ".join(f"{c.strip()} DESC NULLS LAST" for c in _ORDER_VALUES.split(","))}) = 1),
+        documents AS (SELECT o.*, l.products FROM current_orders o LEFT JOIN (
+            SELECT order_id, ingest_file_name, list({{'product_id': product_id, 'quantity': product_quantity, 'sold_price': product_sold_price}}
+              ORDER BY product_id NULLS FIRST, product_quantity NULLS FIRST, product_sold_price NULLS FIRST) AS products
+            FROM line_items WHERE order_id IS NOT NULL GROUP BY 1, 2) l USING (order_id, ingest_file_name))
+        """
+_CURRENT_QUERIES = {
+    "current_orders": "SELECT * FROM current_orders",
+    "order_documents": """SELECT order_id, submitted_at, customer_id, sales_rep_id,
+        {'attention': shipping_address_attention, 'address': shipping_address_address, 'city': shipping_address_city,
+         'state': shipping_address_state, 'zip': shipping_address_zip} AS shipping_address, coalesce(products, []) AS products
+        FROM documents""",
+}
+_ALL_FILES = "(SELECT * FROM order_stream_files UNION ALL SELECT * FROM order_update_files)"
+
 
 def _statement(body: str) -> str:
     body = body.lstrip()
@@ -517,7 +569,8 @@ LOAD_TIME_QUERIES = frozenset({
 })
 
 # Query name -> complete DuckDB statement over the raw-zone views.
-REFERENCE_SQL_ALL: dict[str, str] = {name: _statement(body) for name, body in _QUERIES.items()}
+REFERENCE_SQL_ALL: dict[str, str] = {name: _statement(body) for name, body in _QUERIES.items()} | {
+    name: _statement(_CURRENT_CTE + body).replace("FROM order_stream_files\n", f"FROM {_ALL_FILES}\n") for name, body in _CURRENT_QUERIES.items()}
 
 # Statements that give a query's complete rows, load time included where there is one.
 REFERENCE_SQL: dict[str, str] = {

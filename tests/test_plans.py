@@ -8,6 +8,7 @@ from orderlake import jobs
 from orderlake.plans import sales
 from orderlake.plans.lake import Lake
 from orderlake.plans.lake_frames import LakeFrames
+from orderlake.plans.model import current_orders
 from orderlake.sources.inputs import RawInputs
 
 from conftest import data_dir
@@ -57,3 +58,11 @@ def test_question_two_filters_state_before_order_deduplication(spark):
     text = plan(jobs.run_sale_price_stats(spark, data_dir()))
     dedup_at = text.index("hashpartitioning(submitted_at")
     assert "= NC)" in text[dedup_at:]  # the state filter runs below the dedup shuffle
+
+
+@pytest.mark.parametrize("build", [lambda f: f.batch_orders, lambda f: f.sales_reps, lambda f: current_orders(f.raw, f.order_files)])
+def test_raw_lines_are_reduced_by_hash_before_any_sort(spark, build):
+    text = plan(build(LakeFrames.from_inputs(RawInputs.load(spark, data_dir()))))
+    below_sorts = text[text.rindex("- Sort ["):]
+    assert "SortAggregate" not in below_sorts
+    assert below_sorts.index("HashAggregate") < below_sorts.index("FileScan")

@@ -24,10 +24,14 @@ STATIC_STREAM_ROWS = {
 STREAM_ONLY = {"stream_orders_by_state_running", "stream_hourly_order_counts",
                "stream_late_orders", "stream_enriched_line_profit", "stream_dedup_resent_orders",
                "stream_restart_resume", "stream_reset_reload", "stream_quarantine_bad_files",
-               "full_load_and_answer"}
+               "full_load_and_answer", "stream_load_compaction"}
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
