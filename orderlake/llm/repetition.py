@@ -85,8 +85,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.unique(np.concatenate([words.offsets[:-1], breaks + 1]))
         starts = starts[starts < len(words.data)]
         line_row = np.searchsorted(words.offsets, starts, "right") - 1
-        ends = np.append(starts[1:], len(words.data))
-        ends = ends - (words.data[ends - 1] == 10) if len(ends) else ends
+        ends = np.append(starts[1:], len(words.data))[:len(starts)]  # a stretch of empty texts has no lines
+        ends = ends - (words.data[ends - 1] == 10)
         word_at = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
         some = word_at[0] < word_at[1]
         starts, ends, line_row = starts[some], ends[some], line_row[some]

@@ -93,6 +93,30 @@ def test_mix_meets_targets(docs, texts):
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
 
 
+def test_sources_come_near_their_targets(spark):
+    """Targets by sharing out the words one limit after another, and sources within one document of them."""
+    rng = np.random.default_rng(4)
+    sizes = {None: 40, "a": 30, "b": 700, "c": 500, "d": 5, "Z": 0, "é": 260}
+    rows = [(i, " ".join(["w"] * int(rng.integers(1, 90) if s != "Z" else 0)), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(max(1, n)))]
+    words = collections.Counter()
+    for _, text, source in rows:
+        words[source] += len(text.split())
+    order = sorted(words, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    target, free, left = {}, set(order), sum(words.values())
+    while free:
+        level = left / sum(weight[s] for s in free)
+        full = {s for s in free if weight[s] * level > 3 * words[s]}
+        target |= {s: 3 * words[s] for s in full} if full else {s: weight[s] * level for s in free}
+        left -= sum(3 * words[s] for s in full)
+        free = free - full if full else set()
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for s in order:
+        mine = [r for r in got if r.source == s]
+        assert all(r.target == pytest.approx(target[s]) and r.source_size == words[s] for r in mine)
+        assert abs(sum(r.taken for r in mine) - target[s]) <= max(r["size"] for r in mine) / 2 + 1e-6
+
+
 @needs_tokenizers
 def test_tokenizers_agree(docs, texts):
     import sentencepiece
