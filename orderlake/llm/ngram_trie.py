@@ -1,11 +1,12 @@
-"""Score texts with a word-pair model in memory-mapped Elias-Fano tries.
+"""Score texts with an n-gram model in memory-mapped Elias-Fano tries.
 
-A shard holds the contexts whose hash falls to it, in order, and under each context its
-successors. Level one has a context's exact count and quantised backoff weight; monotone pointers in
-Elias-Fano form give the range of its successors in level two, where a successor is
-found by binary search inside that range alone, beside its quantised probability.
+A shard holds the n-grams whose first word falls to it, one level for each length. Below every node, its
+successors are sorted; monotone pointers in Elias-Fano form give their range in the next level, where a successor is
+found by binary search inside that range alone. A node has its quantised probability after the words above it, and
+the weight that it leaves to shorter contexts. Probabilities are rounded down and the weight is what they leave
+of 1, so those after any context add up to at most 1.
 
-Texts come to the tries, not tries to the texts: every stretch of text sends its distinct pairs to their shards once,
+Texts come to the tries, not tries to the texts: every stretch of text sends its distinct n-grams to their shards once,
 where they are counted and then looked up. A shard's answers go back to one file per stretch, so
 no task reads more than its own, however many shards there are.
 """
@@ -23,18 +24,16 @@ from pyspark.sql import functions as F
 from orderlake.llm.words import find_words, mix, row_sums, slices
 from orderlake.plans.lake import new_run_folder
 
+ORDER = 3
 TOKENS_PER_SHARD = 2_000_000
 LEAST_SHARDS = 16
 _SLICE_BYTES = 6 << 20
 _START, _END = np.uint64(1), np.uint64(2)
 _DISCOUNT = 0.75
 _ADDED = 0.1  # to every unigram count
-_STEPS = 24  # quantisation steps per factor of ten
-_NEVER = 255  # code of a probability of 0
+_STEPS = 4096  # quantisation steps per factor of ten; with fewer, rounding down would leave far too much to shorter contexts
+_NEVER = 65535  # code of a probability of 0
 _VALUES = np.append(10 ** (np.arange(_NEVER) / -_STEPS), 0)
-_PARTS = {"contexts": np.uint64, "counts": np.int64, "backoffs": np.uint8, "high": np.uint64, "ranks": np.int64,
-          "successors": np.uint32, "probabilities": np.uint8}
-_ANSWERS = ("counts", "backoffs", "probabilities")
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,30 +48,32 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, before, first
 
 
-def _shard(context: np.ndarray, shards: int) -> np.ndarray:
-    return ((context >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def _ngrams(before: np.ndarray, token: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
+    """The words of the n-gram from each token's predecessor on: a hash, then short ones; 0 behind the end of its text."""
+    columns = [before, (token & np.uint64(0xFFFFFFFF)).astype(np.uint32)]
+    for _ in range(order - 2):
+        following = np.append(columns[-1][1:], np.uint32(0))
+        following[first[1:] - 1] = 0
+        columns.append(following)
+    return columns
 
 
-def _tail(token: np.ndarray) -> np.ndarray:
-    """How a successor is written below its context."""
-    return (token & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+def _levels(columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The distinct prefixes of n-grams by length, and which of them each n-gram has.
 
-
-def _distinct_pairs(context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts pairs, and where in it each distinct pair begins."""
-    order = np.lexsort((successor, context))
-    context, successor = context[order], successor[order]
-    return order, np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (successor[1:] != successor[:-1]))[:len(context)])
-
-
-def _begins(context: np.ndarray) -> np.ndarray:
-    """Where each context begins among sorted pairs."""
-    return np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
+    The first level has the words; in the others, a prefix is the place of the one above it, then its own last word.
+    """
+    levels, places = [], []
+    for column in columns:
+        values, place = np.unique(places[-1].astype(np.uint64) << np.uint64(32) | column if places else column, return_inverse=True)
+        levels.append(values)
+        places.append(place)
+    return levels, places
 
 
-def _sum_pairs(context: np.ndarray, successor: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-    order, new = _distinct_pairs(context, successor)
-    return context[order][new], successor[order][new], np.add.reduceat(n[order], new) if len(new) else n
+def _begins(level: np.ndarray, above: int) -> np.ndarray:
+    """Where the successors of each of the nodes above begin in a level, and the level's end."""
+    return np.searchsorted(level, np.arange(above + 1, dtype=np.uint64) << np.uint64(32))
 
 
 def _name(token: np.ndarray) -> int:
@@ -80,62 +81,159 @@ def _name(token: np.ndarray) -> int:
     return int(np.add.reduce(mix(token ^ mix(np.arange(len(token), dtype=np.uint64)))).view(np.int64))
 
 
-def _pairs(shards: int):
-    """The distinct pairs of each stretch of text with their counts in training texts, packed by shard."""
+def _pack(order: int, shards: int):
+    """The distinct n-grams of each stretch of text with their counts in training texts, packed by shard and level."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             token, before, first = tokens(batch["text"])
+            levels, places = _levels(_ngrams(before, token, first, order))
             training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(first))
-            context, successor, n = _sum_pairs(before, _tail(token), training.astype(np.int64))
-            owner = _shard(context, shards)  # in order, as contexts are
-            at = _begins(owner)
-            cut = lambda x: [x[a:b].tobytes() for a, b in zip(at, np.append(at[1:], len(x)), strict=True)]
-            yield pa.RecordBatch.from_pydict({"shard": owner[at], "stretch": np.full(len(at), _name(token)), "contexts": cut(context),
-                                              "successors": cut(successor), "n": cut(n.astype(np.uint32))})
+            n = np.bincount(places[-1], training, len(levels[-1])).astype(np.uint32)
+            # shards are ranges of the first word, so each has a range of every level
+            owner = ((levels[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            to, cut = np.unique(owner, return_index=True)
+            cut = np.append(cut, len(owner))
+            parts = lambda x: [x[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]
+            out = {"shard": to, "stretch": np.full(len(to), _name(token)), "words0": parts(levels[0])}
+            for k in range(1, order):
+                begins = _begins(levels[k], len(levels[k - 1]))
+                out[f"kinds{k}"] = parts(np.diff(begins).astype(np.uint32))
+                cut = begins[cut]
+                out[f"words{k}"] = parts(levels[k].astype(np.uint32))
+            yield pa.RecordBatch.from_pydict(out | {"n": parts(n)})
 
     return run
 
 
-def _quantised(x: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-np.log10(x) * _STEPS), 0, _NEVER - 1).astype(np.uint8)
+def _joined(packed: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed[name].to_pylist()), kind)
 
 
-def _answer(folder: str):
-    """Write the trie of one shard and look up in it what each stretch has asked; a task that runs again writes a file of its own."""
+def _rounded_down(x: np.ndarray) -> np.ndarray:
+    """Codes of the next lower steps."""
+    code = np.minimum(np.ceil(-np.log10(x) * _STEPS), _NEVER).astype(np.int64)
+    return np.minimum(code + (_VALUES[code] > x), _NEVER).astype(np.uint16)
 
-    def run(packed: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(packed[name].to_pylist()), kind)
-        context, successor, n = _sum_pairs(join("contexts", np.uint64), join("successors", np.uint32), join("n", np.uint32).astype(np.int64))
-        context, successor, n = context[n > 0], successor[n > 0], n[n > 0]
-        at = _begins(context)
-        pointers = np.append(at, len(context))
-        counts = np.add.reduceat(n, at) if len(at) else n
-        kinds = np.diff(pointers)
+
+def _parts(order: int) -> dict[str, type]:
+    """The arrays of a trie."""
+    parts = {"words0": np.uint64, "counts": np.int64}
+    for k in range(1, order):
+        parts |= {f"weights{k - 1}": np.uint16, f"high{k}": np.uint64, f"ranks{k}": np.int64, f"words{k}": np.uint32, f"probabilities{k}": np.uint16}
+    return parts
+
+
+def build(columns: list[np.ndarray], n: np.ndarray) -> dict[str, np.ndarray]:
+    """A trie of n-grams, given by column, and their counts."""
+    levels, places = _levels(columns)
+    counts = [np.bincount(place, n, len(level)) for place, level in zip(places, levels, strict=True)]
+    parts = {"words0": levels[0], "counts": counts[0]}
+    for k in range(1, len(levels)):
+        above = (levels[k] >> np.uint64(32)).astype(np.int64)
+        code = _rounded_down((counts[k] - _DISCOUNT) / counts[k - 1][above])
+        left = 1 - np.bincount(above, _VALUES[code], len(levels[k - 1]))
         # pointer i is the number of zeros before the ith one
+        pointers = _begins(levels[k], len(levels[k - 1]))
         bits = np.zeros(-(-(pointers[-1] + len(pointers)) // 64) * 64, np.uint8)
         bits[pointers + np.arange(len(pointers))] = 1
         ones = bits.reshape(-1, 64).sum(axis=1, dtype=np.int64)
-        parts = {"contexts": context[at], "counts": counts, "backoffs": _quantised(_DISCOUNT * kinds / counts), "high": np.packbits(bits).view(np.uint64),
-                 "ranks": np.cumsum(ones) - ones, "successors": successor, "probabilities": _quantised((n - _DISCOUNT) / np.repeat(counts, kinds))}
-        shard = packed["shard"][0].as_py()
+        parts |= {f"weights{k - 1}": _rounded_down(np.maximum(left, 1e-15)), f"high{k}": np.packbits(bits).view(np.uint64),
+                  f"ranks{k}": np.cumsum(ones) - ones, f"words{k}": levels[k].astype(np.uint32), f"probabilities{k}": code}
+    return {key: np.ascontiguousarray(parts[key], kind) for key, kind in _parts(len(levels)).items()}
+
+
+class Trie:
+    """One shard's levels, mapped from its file."""
+
+    def __init__(self, folder: str, name: str, order: int, sizes: list[int]):
+        store, path = fs.FileSystem.from_uri(folder)
+        local = isinstance(store, fs.LocalFileSystem)
+        source = pa.memory_map(f"{path}/{name}") if local else store.open_input_file(f"{path}/{name}")
+        buffer, at = source.read_buffer(), 0
+        self.order, self.parts = order, {}
+        for (key, kind), size in zip(_parts(order).items(), sizes, strict=True):
+            self.parts[key] = np.frombuffer(buffer, kind, size, at)
+            at += -(-size * np.dtype(kind).itemsize // 8) * 8
+
+    def pointer(self, k: int, i: np.ndarray) -> np.ndarray:
+        """Where the successors of the ith node begin in level k: its one's position, found by rank, less the ones before."""
+        ranks = self.parts[f"ranks{k}"]
+        word = np.searchsorted(ranks, i, "right") - 1
+        bits = np.unpackbits(self.parts[f"high{k}"][word].view(np.uint8)).reshape(-1, 64)
+        inside = np.argmax(np.cumsum(bits, axis=1, dtype=np.uint8) > (i - ranks[word])[:, None], axis=1)
+        return word * 64 + inside - i
+
+    def successors(self, k: int, above: np.ndarray, kinds: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Place in level k of words below the nodes ``above``, which have ``kinds`` of them each; -1 where there is none."""
+        known = above >= 0
+        low, end = np.full(len(above), 0), np.full(len(above), 0)
+        low[known], end[known] = self.pointer(k, above[known]), self.pointer(k, above[known] + 1)
+        low, end = np.repeat(low, kinds), np.repeat(end, kinds)
+        high, words = end.copy(), self.parts[f"words{k}"]
+        while (open_ := low < high).any():
+            middle = (low + high) // 2
+            less = open_ & (words[np.minimum(middle, len(words) - 1)] < word)
+            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        found = low < end
+        found[found] = words[low[found]] == word[found]
+        return np.where(found, low, -1)
+
+    def look_up(self, words: list[np.ndarray], kinds: list[np.ndarray]) -> dict[str, np.ndarray]:
+        """Counts of first words, the probability of every longer prefix and the weight that each leaves to shorter contexts, all as codes."""
+        known = self.parts["words0"]
+        place = np.searchsorted(known, words[0])
+        found = place < len(known)
+        found[found] = known[place[found]] == words[0][found]
+        place = np.where(found, place, -1)
+        answer = lambda key, missing: np.where(place >= 0, self.parts[key][place] if len(self.parts[key]) else missing, missing).astype(self.parts[key].dtype)
+        out = {"counts": answer("counts", 0)}
+        for k in range(1, self.order):
+            out[f"weights{k - 1}"] = answer(f"weights{k - 1}", 0)
+            place = self.successors(k, place, kinds[k - 1], words[k])
+            out[f"probabilities{k}"] = answer(f"probabilities{k}", _NEVER)
+        return out
+
+
+def _answer_keys(order: int) -> dict[str, type]:
+    return {key: kind for key, kind in _parts(order).items() if key.startswith(("counts", "weights", "probabilities"))}
+
+
+def _answer(folder: str, order: int):
+    """Write the trie of one shard and look up in it what each stretch has asked; a task that runs again writes a file of its own."""
+
+    def run(packed: pa.Table) -> pa.Table:
+        # the n-grams of all stretches, from the last word to the first
+        n = _joined(packed, "n", np.uint32).astype(np.int64)
+        place, columns = np.arange(len(n)), []
+        for k in range(order - 1, 0, -1):
+            columns.insert(0, _joined(packed, f"words{k}", np.uint32)[place])
+            kinds = _joined(packed, f"kinds{k}", np.uint32)
+            place = np.repeat(np.arange(len(kinds)), kinds)[place]
+        columns.insert(0, _joined(packed, "words0", np.uint64)[place])
+        parts = build([c[n > 0] for c in columns], n[n > 0])
+        total, kinds = int(parts["counts"].sum()), len(parts["counts"])
+        del columns, place
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
-        name = f"{shard}-{np.random.default_rng().integers(2**62)}.trie"
+        name = f"{packed['shard'][0].as_py()}-{np.random.default_rng().integers(2**62)}.trie"
         with store.open_output_stream(f"{path}/{name}") as out:
-            for key, kind in _PARTS.items():
-                out.write(np.ascontiguousarray(parts[key], kind).tobytes() + bytes(-parts[key].nbytes % 8))
-        trie = Trie(folder, name, [len(parts[key]) for key in _PARTS])
-        found = [trie.look_up(np.frombuffer(c, np.uint64), np.frombuffer(t, np.uint32))
-                 for c, t in zip(packed["contexts"].to_pylist(), packed["successors"].to_pylist(), strict=True)]
+            for part in parts.values():
+                out.write(part.tobytes() + bytes(-part.nbytes % 8))
+        trie = Trie(folder, name, order, [len(part) for part in parts.values()])
+        found = []
+        for row in range(len(packed)):
+            read = lambda key, kind: np.frombuffer(packed[key][row].as_py(), kind)
+            answers = trie.look_up([read(f"words{k}", np.uint32 if k else np.uint64) for k in range(order)], [read(f"kinds{k}", np.uint32) for k in range(1, order)])
+            found.append({key: x.tobytes() for key, x in answers.items()})
         once = np.arange(len(found)) == 0  # the shard's totals stand in one of its rows
-        return pa.table({"stretch": packed["stretch"], "shard": packed["shard"], "tokens": once * int(n.sum()), "kinds": once * len(at)}
-                        | {key: [x[i].tobytes() for x in found] for i, key in enumerate(_ANSWERS)})
+        return pa.table({"stretch": packed["stretch"], "shard": packed["shard"], "tokens": once * total, "kinds": once * kinds}
+                        | {key: [x[key] for x in found] for key in _answer_keys(order)})
 
     return run
 
 
-def _store(folder: str):
+def _store(folder: str, order: int):
     """Write what all shards have answered to one stretch into its file. Equal stretches have equal answers and share it."""
 
     def run(answers: pa.Table) -> pa.Table:
@@ -144,7 +242,7 @@ def _store(folder: str):
         store, path = fs.FileSystem.from_uri(folder)
         draft = f"{path}/{np.random.default_rng().integers(2**62)}.draft"
         with store.open_output_stream(draft) as out:
-            for key in _ANSWERS:
+            for key in _answer_keys(order):
                 out.write(b"".join(rows[key].to_pylist()))
         store.move(draft, f"{path}/{answers['stretch'][0].as_py()}.answers")
         return pa.table({key: [sum(answers[key].to_pylist())] for key in ("tokens", "kinds")})
@@ -152,104 +250,57 @@ def _store(folder: str):
     return run
 
 
-class Trie:
-    """One shard's levels, mapped from its file."""
-
-    def __init__(self, folder: str, name: str, sizes: list[int]):
-        store, path = fs.FileSystem.from_uri(folder)
-        local = isinstance(store, fs.LocalFileSystem)
-        source = pa.memory_map(f"{path}/{name}") if local else store.open_input_file(f"{path}/{name}")
-        buffer, at = source.read_buffer(), 0
-        for (key, kind), size in zip(_PARTS.items(), sizes, strict=True):
-            setattr(self, key, np.frombuffer(buffer, kind, size, at))
-            at += -(-size * np.dtype(kind).itemsize // 8) * 8
-
-    def find(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each token among the contexts, and whether it is there."""
-        at = np.searchsorted(self.contexts, token)
-        known = at < len(self.contexts)
-        known[known] = self.contexts[at[known]] == token[known]
-        return at, known
-
-    def pointer(self, i: np.ndarray) -> np.ndarray:
-        """Where the successors of the ith context begin: its one's position, found by rank, less the ones before."""
-        word = np.searchsorted(self.ranks, i, "right") - 1
-        bits = np.unpackbits(self.high[word].view(np.uint8)).reshape(-1, 64)
-        inside = np.argmax(np.cumsum(bits, axis=1, dtype=np.uint8) > (i - self.ranks[word])[:, None], axis=1)
-        return word * 64 + inside - i
-
-    def probability(self, at: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """Code of the discounted probability of each successor below the context at ``at``."""
-        places, which = np.unique(at, return_inverse=True)
-        low, end = self.pointer(places)[which], self.pointer(places + 1)[which]
-        high = end.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            less = open_ & (self.successors[np.minimum(middle, len(self.successors) - 1)] < successor)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        found = low < end
-        found[found] = self.successors[low[found]] == successor[found]
-        out = np.full(len(at), _NEVER, np.uint8)
-        out[found] = self.probabilities[low[found]]
-        return out
-
-    def look_up(self, context: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Count and backoff code of each distinct context of sorted pairs, and the probability code of each pair."""
-        begin = _begins(context)
-        at, known = self.find(context[begin])
-        counts, backoffs = np.zeros(len(at), np.int64), np.zeros(len(at), np.uint8)
-        counts[known], backoffs[known] = self.counts[at[known]], self.backoffs[at[known]]
-        each = np.diff(np.append(begin, len(context)))
-        at, known = np.repeat(at, each), np.repeat(known, each)
-        probabilities = np.full(len(context), _NEVER, np.uint8)
-        probabilities[known] = self.probability(at[known], successor[known])
-        return counts, backoffs, probabilities
-
-
-def _scores(folder: str, total: int, kinds: int, texts: int):
+def _scores(folder: str, order: int, total: int, kinds: int, texts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
         for batch in slices(batches, "text", _SLICE_BYTES):
             token, before, first = tokens(batch["text"])
-            order, new = _distinct_pairs(before, _tail(token))
-            pair = np.empty(len(token), np.int64)
-            pair[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(token))))
-            contexts = np.unique(before)
+            levels, places = _levels(_ngrams(before, token, first, order))
             with store.open_input_file(f"{path}/{_name(token)}.answers") as file:
-                answers = file.read()
-            counts = np.frombuffer(answers, np.int64, len(contexts))
-            backoffs = np.frombuffer(answers, np.uint8, len(contexts), 8 * len(contexts))
-            probabilities = np.frombuffer(answers, np.uint8, len(new), 9 * len(contexts))
+                stored, at, answers = file.read(), 0, {}
+            for key, kind in _answer_keys(order).items():
+                answers[key] = np.frombuffer(stored, kind, len(levels[int(key[-1]) if key != "counts" else 0]), at)
+                at += answers[key].nbytes
             # every word is also the context of what follows it
             end = token == _END
-            count = np.where(end, texts, counts[np.searchsorted(contexts, np.where(end, _START, token))])
+            count = np.where(end, texts, answers["counts"][np.searchsorted(levels[0], np.where(end, _START, token))])
             base = (count + _ADDED) / (total + _ADDED * (kinds + 1))
-            score = _VALUES[probabilities[pair]] + _VALUES[backoffs[np.searchsorted(contexts, before)]] * base
+            position = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
+            probability = base
+            for k in range(1, order):
+                # the n-gram of k + 1 words that ends at each token
+                begin = np.arange(len(token)) - (k - 1)
+                own = _VALUES[answers[f"probabilities{k}"][places[k][begin]]]
+                weight = _VALUES[answers[f"weights{k - 1}"][places[k - 1][begin]]]
+                probability = np.where(position >= k - 1, own + weight * probability, probability)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].cast(pa.int64()), "held_out": batch["held_out"], "n_tokens": np.diff(first), "n_known": row_sums(count > 0, first),
-                "train_tokens": np.full(len(batch), total), "base_score": row_sums(np.log10(base), first), "score": row_sums(np.log10(score), first)})
+                "train_tokens": np.full(len(batch), total), "base_score": row_sums(np.log10(base), first), "score": row_sums(np.log10(probability), first)})
 
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """log10 probability of every whole text, learning from those that are not ``held_out``.
 
-    ``docs`` needs (doc_id, text); other columns are ignored. Returns one row per input row: doc_id, held_out,
-    n_tokens (lower-cased words and one end), n_known (seen in training), train_tokens, base_score (by single words) and score (by
-    word pairs, backing off to single words). A null, empty or blank text is one end. A null ``held_out`` counts as
+    ``docs`` needs (doc_id, text); other columns are ignored. The model looks at up to ``order`` - 1 words before each, 1 at least. Returns one row
+    per input row: doc_id, held_out, n_tokens (lower-cased words and one end), n_known (seen in training), train_tokens, base_score (by single
+    words) and score (by the whole model). A null, empty or blank text is one end. A null ``held_out`` counts as
     true. Without any training text, all tokens are equally unlikely. ``docs`` is read twice and has to give its rows in the
     same order, as stored tables do; checkpoint the result of a shuffle first.
     """
+    if order < 2:
+        raise ValueError(f"order has to be 2 at least: {order}")
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     training = F.count_if(~F.col("held_out"))
     size, n_texts = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), training).first()
     shards = max(LEAST_SHARDS, size // (6 * TOKENS_PER_SHARD))
     folder = new_run_folder(docs.sparkSession, "tries")
     folder = folder if ":" in folder else f"file://{folder}"
-    answers = (texts.mapInArrow(_pairs(shards), "shard long, stretch long, contexts binary, successors binary, n binary").groupBy("shard")
-               .applyInArrow(_answer(folder), "stretch long, shard long, tokens long, kinds long, counts binary, backoffs binary, probabilities binary"))
-    stored = answers.groupBy("stretch").applyInArrow(_store(folder), "tokens long, kinds long")
+    packed = ["words0 binary", *[f"kinds{k} binary, words{k} binary" for k in range(1, order)], "n binary"]
+    answers = (texts.mapInArrow(_pack(order, shards), ", ".join(["shard long, stretch long", *packed])).groupBy("shard")
+               .applyInArrow(_answer(folder, order), ", ".join(["stretch long, shard long, tokens long, kinds long", *[f"{key} binary" for key in _answer_keys(order)]])))
+    stored = answers.groupBy("stretch").applyInArrow(_store(folder, order), "tokens long, kinds long")
     total, kinds = stored.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in stored.columns]).first()  # the start stands for the end
-    return texts.mapInArrow(_scores(folder, total, kinds, n_texts),
+    return texts.mapInArrow(_scores(folder, order, total, kinds, n_texts),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

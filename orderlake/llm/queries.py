@@ -70,7 +70,7 @@ def judge_fluency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_with_trie(spark: SparkSession, base_dir: str) -> DataFrame:
-    """log10 probability of every document under a word-pair model that a fixed tenth of them is held out from."""
+    """log10 probability of every document under a model of three words that a fixed tenth of them is held out from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return ngram_trie.score_texts(table(spark, base_dir, "documents"), held_out)
 

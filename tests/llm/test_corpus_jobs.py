@@ -181,9 +181,9 @@ def test_equal_stretches_share_their_answers(spark):
     base = {t: (c + 0.1) / (total + 0.1 * 4) for t, c in counts.items()}
     pairs = [("a", 3, 3, 1), ("b", 3, 6, 2), ("a", 3, 3, 1), ("end", 3, 6, 2)]  # token, pair count, context count, successors
     score = sum(np.log10((n - 0.75) / c + 0.75 * kinds / c * base[t]) for t, n, c, kinds in pairs)
-    got = ngram_trie.score_texts(docs, F.col("doc_id") == 3).collect()
+    got = ngram_trie.score_texts(docs, F.col("doc_id") == 3, order=2).collect()
     assert sorted((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(i, i == 3, 4, 4, 12) for i in range(4)]
-    assert all(abs(r.base_score - sum(np.log10(base[t]) for t, *_ in pairs)) < 1e-9 and abs(r.score - score) < 0.1 for r in got)
+    assert all(abs(r.base_score - sum(np.log10(base[t]) for t, *_ in pairs)) < 1e-9 and abs(r.score - score) < 0.01 for r in got)
 
 
 def test_scores_without_training_texts(spark):
