@@ -78,15 +78,15 @@ def _grow(nodes: DataFrame, carried: list[str]) -> list[DataFrame]:
 
 def _steps(leaf: Column) -> Column:
     """What is hashed before and after a leaf's ancestor at each level of its bucket."""
-    joined = lambda nodes: F.array_join(F.transform(nodes, lambda x: x["digest"]), "")
     steps = []
     for k in range(BAND):
-        parent = F.get(F.filter(f"level{k + 1}", lambda x: _covers(x, leaf)), F.lit(0))
-        siblings = F.filter(f"level{k}", lambda x: _covers(parent, x) & ~_covers(x, leaf))
-        steps.append(F.when(F.col(f"level{k + 1}").isNotNull(), F.struct(
-            joined(F.filter(siblings, lambda x: x["high"] <= leaf["low"])).alias("left"),
-            joined(F.filter(siblings, lambda x: x["low"] > leaf["low"])).alias("right"))))
-    return F.array_compact(F.array(*steps))
+        joined = lambda inside: F.array_join(F.transform(F.filter(f"level{k}", inside), lambda x: x["digest"]), "")
+        step = lambda parent: F.struct(
+            joined(lambda x: (parent["low"] <= x["low"]) & (x["high"] <= leaf["low"])).alias("left"),
+            joined(lambda x: (leaf["low"] < x["low"]) & (x["high"] <= parent["high"])).alias("right"))
+        above = F.filter(f"level{k + 1}", lambda x: _covers(x, leaf))
+        steps.append(F.coalesce(F.transform(above, step), F.array().cast(_STEPS)))
+    return F.concat(*steps)
 
 
 def _descend(bands: list[DataFrame], above: DataFrame, passed: list[str]) -> DataFrame:
