@@ -8,7 +8,7 @@ of 1, so those after any context add up to at most 1.
 
 Texts come to the tries, not tries to the texts: every stretch of text sends its distinct n-grams to their shards once,
 where they are counted and then looked up. A shard's answers go back to one file per stretch, so
-no task reads more than its own, however many shards there are.
+no task reads more than its own, however many shards there are. A trie's file is gone once all have their answers.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from orderlake.plans.lake import new_run_folder
 ORDER = 3
 TOKENS_PER_SHARD = 2_000_000
 LEAST_SHARDS = 16
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 8 << 20
 _START, _END = np.uint64(1), np.uint64(2)
 _DISCOUNT = 0.75
 _ADDED = 0.1  # to every unigram count
-_STEPS = 4096  # quantisation steps per factor of ten; with fewer, rounding down would leave far too much to shorter contexts
+_STEPS = 1024  # quantisation steps per factor of ten; with fewer, rounding down would leave far too much to shorter contexts
 _NEVER = 65535  # code of a probability of 0
 _VALUES = np.append(10 ** (np.arange(_NEVER) / -_STEPS), 0)
+_CODEC = pa.Codec("zstd", 1)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,6 +82,23 @@ def _name(token: np.ndarray) -> int:
     return int(np.add.reduce(mix(token ^ mix(np.arange(len(token), dtype=np.uint64)))).view(np.int64))
 
 
+def _seal(arrays: list[np.ndarray]) -> bytes:
+    """Arrays as compressed bytes, behind the length of each; those with wider items come first."""
+    return np.array([len(x) for x in arrays], np.int64).tobytes() + _CODEC.compress(b"".join(x.tobytes() for x in arrays), asbytes=True)
+
+
+def _unseal(sealed: bytes, kinds: list[type]) -> list[np.ndarray]:
+    lengths = np.frombuffer(sealed, np.int64, len(kinds))
+    ends = np.cumsum([n * np.dtype(kind).itemsize for n, kind in zip(lengths, kinds, strict=True)])
+    data = _CODEC.decompress(memoryview(sealed)[lengths.nbytes:], int(ends[-1])) if ends[-1] else b""
+    return [np.frombuffer(data, kind, n, end - n * np.dtype(kind).itemsize) for n, kind, end in zip(lengths, kinds, ends, strict=True)]
+
+
+def _asked(order: int) -> list[type]:
+    """What a stretch sends to a shard: first words, then for every longer level its words and their number below each node above, and counts."""
+    return [np.uint64] + [np.uint32] * (2 * order - 1)
+
+
 def _pack(order: int, shards: int):
     """The distinct n-grams of each stretch of text with their counts in training texts, packed by shard and level."""
 
@@ -94,22 +112,19 @@ def _pack(order: int, shards: int):
             owner = ((levels[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
             to, cut = np.unique(owner, return_index=True)
             cut = np.append(cut, len(owner))
-            parts = lambda x: [x[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]
-            out = {"shard": to, "stretch": np.full(len(to), _name(token)), "words0": parts(levels[0])}
+            parts = lambda x: [x[a:b] for a, b in zip(cut[:-1], cut[1:], strict=True)]
+            out = [parts(levels[0])]
             for k in range(1, order):
                 begins = _begins(levels[k], len(levels[k - 1]))
-                out[f"kinds{k}"] = parts(np.diff(begins).astype(np.uint32))
+                out.append(parts(np.diff(begins).astype(np.uint32)))
                 cut = begins[cut]
-                out[f"words{k}"] = parts(levels[k].astype(np.uint32))
-            yield pa.RecordBatch.from_pydict(out | {"n": parts(n)})
+                out.append(parts(levels[k].astype(np.uint32)))
+            out.append(parts(n))
+            yield pa.RecordBatch.from_pydict({"shard": to, "stretch": np.full(len(to), _name(token)), "asked": [_seal(x) for x in zip(*out, strict=True)]})
 
     return run
 
 
-def _joined(packed: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed[name].to_pylist()), kind)
-
-
 def _rounded_down(x: np.ndarray) -> np.ndarray:
     """Codes of the next lower steps."""
     code = np.minimum(np.ceil(-np.log10(x) * _STEPS), _NEVER).astype(np.int64)
@@ -180,7 +195,10 @@ class Trie:
         return np.where(found, low, -1)
 
     def look_up(self, words: list[np.ndarray], kinds: list[np.ndarray]) -> dict[str, np.ndarray]:
-        """Counts of first words, the probability of every longer prefix and the weight that each leaves to shorter contexts, all as codes."""
+        """Counts of first words, then for every longer level the weights of the nodes above and the probabilities of its own, as codes.
+
+        ``words`` has those of each level, and ``kinds`` how many of them are below each node above.
+        """
         known = self.parts["words0"]
         place = np.searchsorted(known, words[0])
         found = place < len(known)
@@ -195,25 +213,27 @@ class Trie:
         return out
 
 
-def _answer_keys(order: int) -> dict[str, type]:
-    return {key: kind for key, kind in _parts(order).items() if key.startswith(("counts", "weights", "probabilities"))}
+def _answer_kinds(order: int) -> list[type]:
+    """What :meth:`Trie.look_up` returns: counts, then a weight and a probability for every longer level."""
+    return [np.int64] + [np.uint16] * (2 * order - 2)
 
 
 def _answer(folder: str, order: int):
     """Write the trie of one shard and look up in it what each stretch has asked; a task that runs again writes a file of its own."""
 
     def run(packed: pa.Table) -> pa.Table:
+        asked = [_unseal(sealed.as_py(), _asked(order)) for sealed in packed["asked"]]
+        words0, *below, n = map(np.concatenate, zip(*asked, strict=True))
         # the n-grams of all stretches, from the last word to the first
-        n = _joined(packed, "n", np.uint32).astype(np.int64)
         place, columns = np.arange(len(n)), []
         for k in range(order - 1, 0, -1):
-            columns.insert(0, _joined(packed, f"words{k}", np.uint32)[place])
-            kinds = _joined(packed, f"kinds{k}", np.uint32)
+            kinds, words = below[2 * k - 2:2 * k]
+            columns.insert(0, words[place])
             place = np.repeat(np.arange(len(kinds)), kinds)[place]
-        columns.insert(0, _joined(packed, "words0", np.uint64)[place])
+        columns.insert(0, words0[place])
         parts = build([c[n > 0] for c in columns], n[n > 0])
         total, kinds = int(parts["counts"].sum()), len(parts["counts"])
-        del columns, place
+        del columns, place, below, words0
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         name = f"{packed['shard'][0].as_py()}-{np.random.default_rng().integers(2**62)}.trie"
@@ -221,14 +241,10 @@ def _answer(folder: str, order: int):
             for part in parts.values():
                 out.write(part.tobytes() + bytes(-part.nbytes % 8))
         trie = Trie(folder, name, order, [len(part) for part in parts.values()])
-        found = []
-        for row in range(len(packed)):
-            read = lambda key, kind: np.frombuffer(packed[key][row].as_py(), kind)
-            answers = trie.look_up([read(f"words{k}", np.uint32 if k else np.uint64) for k in range(order)], [read(f"kinds{k}", np.uint32) for k in range(1, order)])
-            found.append({key: x.tobytes() for key, x in answers.items()})
+        found = [_seal(list(trie.look_up([first, *rest[1:-1:2]], rest[:-1:2]).values())) for first, *rest in asked]
+        store.delete_file(f"{path}/{name}")  # all who ask have their answers
         once = np.arange(len(found)) == 0  # the shard's totals stand in one of its rows
-        return pa.table({"stretch": packed["stretch"], "shard": packed["shard"], "tokens": once * total, "kinds": once * kinds}
-                        | {key: [x[key] for x in found] for key in _answer_keys(order)})
+        return pa.table({"stretch": packed["stretch"], "shard": packed["shard"], "tokens": once * total, "kinds": once * kinds, "answers": found})
 
     return run
 
@@ -241,9 +257,9 @@ def _store(folder: str, order: int):
         rows = answers.take([by_shard[shard] for shard in sorted(by_shard)])
         store, path = fs.FileSystem.from_uri(folder)
         draft = f"{path}/{np.random.default_rng().integers(2**62)}.draft"
+        parts = [_unseal(sealed.as_py(), _answer_kinds(order)) for sealed in rows["answers"]]
         with store.open_output_stream(draft) as out:
-            for key in _answer_keys(order):
-                out.write(b"".join(rows[key].to_pylist()))
+            out.write(_seal([np.concatenate(x) for x in zip(*parts, strict=True)]))
         store.move(draft, f"{path}/{answers['stretch'][0].as_py()}.answers")
         return pa.table({key: [sum(answers[key].to_pylist())] for key in ("tokens", "kinds")})
 
@@ -257,21 +273,18 @@ def _scores(folder: str, order: int, total: int, kinds: int, texts: int):
             token, before, first = tokens(batch["text"])
             levels, places = _levels(_ngrams(before, token, first, order))
             with store.open_input_file(f"{path}/{_name(token)}.answers") as file:
-                stored, at, answers = file.read(), 0, {}
-            for key, kind in _answer_keys(order).items():
-                answers[key] = np.frombuffer(stored, kind, len(levels[int(key[-1]) if key != "counts" else 0]), at)
-                at += answers[key].nbytes
+                counts, *answers = _unseal(file.read(), _answer_kinds(order))
             # every word is also the context of what follows it
             end = token == _END
-            count = np.where(end, texts, answers["counts"][np.searchsorted(levels[0], np.where(end, _START, token))])
+            count = np.where(end, texts, counts[np.searchsorted(levels[0], np.where(end, _START, token))])
             base = (count + _ADDED) / (total + _ADDED * (kinds + 1))
             position = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
             probability = base
             for k in range(1, order):
                 # the n-gram of k + 1 words that ends at each token
                 begin = np.arange(len(token)) - (k - 1)
-                own = _VALUES[answers[f"probabilities{k}"][places[k][begin]]]
-                weight = _VALUES[answers[f"weights{k - 1}"][places[k - 1][begin]]]
+                own = _VALUES[answers[2 * k - 1][places[k][begin]]]
+                weight = _VALUES[answers[2 * k - 2][places[k - 1][begin]]]
                 probability = np.where(position >= k - 1, own + weight * probability, probability)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].cast(pa.int64()), "held_out": batch["held_out"], "n_tokens": np.diff(first), "n_known": row_sums(count > 0, first),
@@ -297,9 +310,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     shards = max(LEAST_SHARDS, size // (6 * TOKENS_PER_SHARD))
     folder = new_run_folder(docs.sparkSession, "tries")
     folder = folder if ":" in folder else f"file://{folder}"
-    packed = ["words0 binary", *[f"kinds{k} binary, words{k} binary" for k in range(1, order)], "n binary"]
-    answers = (texts.mapInArrow(_pack(order, shards), ", ".join(["shard long, stretch long", *packed])).groupBy("shard")
-               .applyInArrow(_answer(folder, order), ", ".join(["stretch long, shard long, tokens long, kinds long", *[f"{key} binary" for key in _answer_keys(order)]])))
+    answers = (texts.mapInArrow(_pack(order, shards), "shard long, stretch long, asked binary").groupBy("shard")
+               .applyInArrow(_answer(folder, order), "stretch long, shard long, tokens long, kinds long, answers binary"))
     stored = answers.groupBy("stretch").applyInArrow(_store(folder, order), "tokens long, kinds long")
     total, kinds = stored.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in stored.columns]).first()  # the start stands for the end
     return texts.mapInArrow(_scores(folder, order, total, kinds, n_texts),

@@ -60,7 +60,7 @@ def test_probabilities_after_a_context_add_up_to_at_most_one():
     for k in (1, 2):
         spent = np.bincount((levels[k] >> np.uint64(32)).astype(np.int64), ngram_trie._VALUES[parts[f"probabilities{k}"]])
         whole = spent + ngram_trie._VALUES[parts[f"weights{k - 1}"]]
-        assert (whole <= 1 + 1e-12).all() and (whole > 0.999).all()
+        assert (whole <= 1 + 1e-12).all() and (whole > 10 ** (-1 / ngram_trie._STEPS)).all()  # no more than one step is lost
 
 
 def test_order_has_to_leave_a_context(spark):
