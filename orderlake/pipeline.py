@@ -55,6 +55,19 @@ def publish_questions(spark: SparkSession, lake: Lake) -> None:
     ).createOrReplaceTempView("question_3_results")
 
 
+def answer_from_stored_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all three question views over the lake that an earlier session left under ``root``.
+
+    ``question`` tells the answers apart; columns of the other questions are null. The views stay published in this session.
+    """
+    publish_questions(spark, Lake.attach(spark, root))
+    prices = {f"{f}(product_sold_price)": f"{f}_sold_price" for f in ("avg", "min", "max")}
+    answers = [spark.table("question_1_results"), spark.table("question_2_results").withColumnsRenamed(prices),
+               spark.table("question_3_results").withColumnRenamed("sum(total_profit)", "total_profit")]
+    numbered = [a.select(F.lit(i).alias("question"), "*") for i, a in enumerate(answers, 1)]
+    return numbered[0].unionByName(numbered[1], allowMissingColumns=True).unionByName(numbered[2], allowMissingColumns=True)
+
+
 def run_full_load(spark: SparkSession, inputs: RawInputs, landing_dir: str, lake: Lake,
                   settings: sj.StreamSettings = sj.StreamSettings(),
                   max_files_per_trigger: int = 1, cache_raw: bool = False,

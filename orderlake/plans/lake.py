@@ -133,6 +133,24 @@ class Lake:
         lake.ensure_database()
         return lake
 
+    @classmethod
+    def attach(cls, spark: SparkSession, root: str) -> "Lake":
+        """The tables that another session has left under ``root``, for reading.
+
+        Nothing but the folder is needed: the tables are registered where they lie, in a new database of this session's catalog, so
+        one that does not outlast a session will do. To change a lake, :meth:`open` it with the catalog that it was written with.
+        """
+        lake = cls(spark, root, f"attached_lake_{uuid.uuid4().hex[:8]}")
+        spark.sql(f"CREATE DATABASE `{lake.database}`")
+        for table, schema in TABLE_SCHEMAS.items():
+            by = PARTITIONS[table]
+            columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [f"`{LOAD_ID}` string"] * (LOAD_ID in by)
+            parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})" if by else ""
+            spark.sql(f"CREATE TABLE {lake.qualified(table)} ({', '.join(columns)}) USING parquet {parts} LOCATION '{lake.root}/warehouse/{table}'")
+            if by:
+                spark.sql(f"ALTER TABLE {lake.qualified(table)} RECOVER PARTITIONS")
+        return lake
+
     # -- names and places -------------------------------------------------------------
     def ensure_database(self) -> None:
         self.spark.sql(

@@ -526,6 +526,8 @@ _QUERIES: dict[str, str] = {
         FROM per_rep p JOIN entity e ON p.sales_rep_id = e.sales_rep_id GROUP BY 1
         ORDER BY total_profit DESC NULLS LAST, entity_id""",
 }
+_QUERIES["answer_from_stored_lake"] = " UNION ALL BY NAME ".join(
+    f"SELECT {i} AS question, * FROM ({_QUERIES[name]})" for i, name in enumerate(("orders_by_state", "sale_price_stats", "top_rep_by_profit"), 1))
 
 # Queries on the current version of each order. ``files`` also has the later changes of orders.
 _CURRENT_CTE = f"""WITH versions AS (

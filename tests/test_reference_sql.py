@@ -24,7 +24,7 @@ STATIC_STREAM_ROWS = {
 STREAM_ONLY = {"stream_orders_by_state_running", "stream_hourly_order_counts",
                "stream_late_orders", "stream_enriched_line_profit", "stream_dedup_resent_orders",
                "stream_restart_resume", "stream_reset_reload", "stream_quarantine_bad_files",
-               "full_load_and_answer", "stream_load_compaction"}
+               "full_load_and_answer", "stream_load_compaction", "answer_from_stored_lake"}
 
 
 def _norm(v):
