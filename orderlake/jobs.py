@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import baskets, documents, entities, history, quality, recommendations, sales
+from orderlake.plans import baskets, documents, entities, history, quality, recommendations, revisions, sales
 from orderlake.plans.ingest import (
     ingest_csv_orders,
     ingest_fixed_width_orders,
@@ -444,6 +444,27 @@ def run_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_orders(f.raw, f.order_files.unionByName(read_input(spark, base_dir, "order_update_files")))
 
 
+def run_monthly_sales_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's sales changed afterwards, month end by month end, as late and changed orders arrived."""
+    f = frames(spark, base_dir)
+    return revisions.monthly_sales_revisions(f.raw, f.order_files.unionByName(read_input(spark, base_dir, "order_update_files")))
+
+
+def run_order_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which values of which orders changed, from what to what, when and by which file."""
+    f = frames(spark, base_dir)
+    return revisions.order_change_log(f.raw, f.order_files.unionByName(read_input(spark, base_dir, "order_update_files")))
+
+
+def run_sales_at_order_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current order line once, with its sales rep's record as known when the order was submitted."""
+    f = frames(spark, base_dir)
+    files = f.order_files.unionByName(read_input(spark, base_dir, "order_update_files"))
+    stored = Lake.create(spark).dataset_path("order_documents")
+    documents.order_documents(f.raw, files).write.parquet(stored)
+    return revisions.sales_at_order_time(spark.read.parquet(stored), f.raw, f.products)
+
+
 def run_order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export every current order with its lines as one JSON document, in the layout of arriving order files."""
     f = frames(spark, base_dir)

@@ -529,6 +529,10 @@ _QUERIES: dict[str, str] = {
 _QUERIES["answer_from_stored_lake"] = " UNION ALL BY NAME ".join(
     f"SELECT {i} AS question, * FROM ({_QUERIES[name]})" for i, name in enumerate(("orders_by_state", "sale_price_stats", "top_rep_by_profit"), 1))
 
+_CHANGING = [c.strip() for c in _ORDER_VALUES.split(",") if c.strip() not in ("submitted_at", "order_id")]
+_LARGEST = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in _ORDER_VALUES.split(","))
+_BEFORE_ALL = -9 * 10**18  # microseconds
+
 # Queries on the current version of each order. ``files`` also has the later changes of orders.
 _CURRENT_CTE = f"""WITH versions AS (
           SELECT true AS streamed, arrived_at, ingest_file_name, submitted_yyyy_mm, {_ORDER_VALUES} FROM stream_orders
@@ -537,7 +541,7 @@ _CURRENT_CTE = f"""WITH versions AS (
             shipping_address_address, shipping_address_city, shipping_address_state, shipping_address_zip, ingest_file_name
           FROM versions WHERE order_id IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY streamed DESC, arrived_at DESC NULLS LAST, ingest_file_name DESC,
-            {", ".join(f"{c.strip()} DESC NULLS LAST" for c in _ORDER_VALUES.split(","))}) = 1),
+            {_LARGEST}) = 1),
         documents AS (SELECT o.*, l.products FROM current_orders o LEFT JOIN (
             SELECT order_id, ingest_file_name, list({{'product_id': product_id, 'quantity': product_quantity, 'sold_price': product_sold_price}}
               ORDER BY product_id NULLS FIRST, product_quantity NULLS FIRST, product_sold_price NULLS FIRST) AS products
@@ -549,6 +553,48 @@ _CURRENT_QUERIES = {
         {'attention': shipping_address_attention, 'address': shipping_address_address, 'city': shipping_address_city,
          'state': shipping_address_state, 'zip': shipping_address_zip} AS shipping_address, coalesce(products, []) AS products
         FROM documents""",
+    # every version's values in long form, each set against those of the version before
+    "order_change_log": f""", history AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY streamed, arrived_at, ingest_file_name) AS i FROM (
+            SELECT * FROM versions WHERE streamed AND order_id IS NOT NULL
+            UNION ALL (SELECT * FROM versions WHERE NOT streamed AND order_id IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_file_name DESC, {_LARGEST}) = 1))),
+        sums AS (SELECT h.order_id, i, product_id, sum(product_quantity)::VARCHAR AS quantity, sum(product_sold_price * product_quantity)::DECIMAL(38,2)::VARCHAR AS amount
+          FROM history h JOIN line_items l ON h.order_id = l.order_id AND h.ingest_file_name = l.ingest_file_name WHERE product_id IS NOT NULL GROUP BY ALL),
+        facts AS (SELECT order_id, i, 'product_quantity' AS field, product_id, quantity AS value FROM sums
+          UNION ALL SELECT order_id, i, 'product_amount', product_id, amount FROM sums
+          UNION ALL SELECT order_id, i, 'submitted_at', NULL, CAST(floor(epoch(submitted_at)) AS BIGINT)::VARCHAR FROM history
+          {" ".join(f"UNION ALL SELECT order_id, i, '{c}', NULL, {c}::VARCHAR FROM history" for c in _CHANGING)}),
+        pairs AS (SELECT order_id, i, field, product_id, max(old) AS old_value, max(new) AS new_value FROM (
+            SELECT order_id, i, field, product_id, NULL AS old, value AS new FROM facts
+            UNION ALL SELECT order_id, i + 1, field, product_id, value, NULL FROM facts) GROUP BY ALL)
+        SELECT p.order_id, arrived_at AS changed_at, ingest_file_name, field, product_id, old_value, new_value
+        FROM pairs p JOIN history h ON p.order_id = h.order_id AND p.i = h.i WHERE p.i > 1 AND old_value IS DISTINCT FROM new_value""",
+    # every state from scratch
+    "monthly_sales_revisions": f""", taken AS (SELECT '' AS month UNION ALL SELECT DISTINCT {_month("arrived_at")} FROM files WHERE arrived_at IS NOT NULL),
+        states AS (SELECT month, v.* FROM taken JOIN versions v ON NOT streamed OR {_month("arrived_at")} <= month WHERE order_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY month, order_id ORDER BY streamed DESC, arrived_at DESC NULLS LAST, ingest_file_name DESC, {_LARGEST}) = 1),
+        amounts AS (SELECT order_id, ingest_file_name, sum(product_sold_price * product_quantity) AS amount FROM line_items GROUP BY ALL),
+        figures AS (SELECT month, submitted_yyyy_mm, count(*) AS orders, coalesce(sum(amount), 0) AS revenue
+          FROM states LEFT JOIN amounts USING (order_id, ingest_file_name) GROUP BY ALL),
+        shown AS (SELECT t.month, f.submitted_yyyy_mm FROM taken t JOIN figures f ON f.month <= t.month GROUP BY ALL),
+        filled AS (SELECT s.month, s.submitted_yyyy_mm, coalesce(orders, 0) AS orders, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue
+          FROM shown s LEFT JOIN figures f ON s.month = f.month AND s.submitted_yyyy_mm IS NOT DISTINCT FROM f.submitted_yyyy_mm)
+        SELECT * FROM (SELECT month AS as_of_yyyy_mm, submitted_yyyy_mm, orders, revenue,
+            orders - lag(orders, 1, 0) OVER before AS orders_change, CAST(revenue - lag(revenue, 1, 0) OVER before AS DECIMAL(38,2)) AS revenue_change
+          FROM filled WINDOW before AS (PARTITION BY submitted_yyyy_mm ORDER BY month)) WHERE as_of_yyyy_mm != ''""",
+    "sales_at_order_time": f""", records AS (SELECT sales_rep_id, coalesce(epoch_us({_epoch_ts("submitted_at")}), {_BEFORE_ALL}) AS seen_at,
+            sales_rep_first_name, sales_rep_last_name, sales_rep_state, coalesce(contains(sales_rep_ssn, '-'), false) AS _error_ssn_format
+          FROM raw WHERE sales_rep_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY sales_rep_id, seen_at ORDER BY sales_rep_first_name DESC NULLS LAST,
+            sales_rep_last_name DESC NULLS LAST, sales_rep_state DESC NULLS LAST, _error_ssn_format DESC) = 1),
+        earliest AS (SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY sales_rep_id ORDER BY seen_at) = 1),
+        priced AS (SELECT product_id, min(color) AS color, min(price) AS price FROM products GROUP BY 1),
+        lines AS (SELECT *, unnest(products) AS line, coalesce(epoch_us(submitted_at), {_BEFORE_ALL}) AS asked_at FROM documents)
+        SELECT order_id, line.product_id AS product_id, l.sales_rep_id, shipping_address_state, submitted_yyyy_mm,
+          {", ".join(f"CASE WHEN r.seen_at IS NULL THEN e.{c} ELSE r.{c} END AS {c}" for c in ("sales_rep_first_name", "sales_rep_last_name", "sales_rep_state", "_error_ssn_format"))},
+          color, line.quantity AS product_quantity, line.sold_price AS product_sold_price, price,
+          (line.sold_price - CAST(price AS DECIMAL(10,2))) * line.quantity AS profit
+        FROM lines l ASOF LEFT JOIN records r ON l.sales_rep_id = r.sales_rep_id AND l.asked_at >= r.seen_at
+        LEFT JOIN earliest e ON l.sales_rep_id = e.sales_rep_id LEFT JOIN priced p ON p.product_id = line.product_id""",
 }
 _ALL_FILES = "(SELECT * FROM order_stream_files UNION ALL SELECT * FROM order_update_files)"
 
