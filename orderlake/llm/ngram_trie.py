@@ -13,7 +13,7 @@ no task reads more than its own, however many shards there are. A trie's file is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,28 +99,37 @@ def _asked(order: int) -> list[type]:
     return [np.uint64] + [np.uint32] * (2 * order - 1)
 
 
-def _pack(order: int, shards: int):
-    """The distinct n-grams of each stretch of text with their counts in training texts, packed by shard and level."""
+def _pack(batch: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
+    """The distinct n-grams of a stretch of text with their counts in training texts, packed by shard and level."""
+    token, before, first = tokens(batch["text"])
+    name = _name(token)
+    training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(first))
+    columns = _ngrams(before, token, first, order)
+    del token, before
+    levels, places = _levels(columns)
+    n = np.bincount(places[-1], training, len(levels[-1])).astype(np.uint32)
+    del columns, places, training
+    # shards are ranges of the first word, so each has a range of every level
+    owner = ((levels[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    to, cut = np.unique(owner, return_index=True)
+    cut = np.append(cut, len(owner))
+    parts = lambda x: [x[a:b] for a, b in zip(cut[:-1], cut[1:], strict=True)]
+    out = [parts(levels[0])]
+    for k in range(1, order):
+        begins = _begins(levels[k], len(levels[k - 1]))
+        out.append(parts(np.diff(begins).astype(np.uint32)))
+        cut = begins[cut]
+        out.append(parts(levels[k].astype(np.uint32)))
+    out.append(parts(n))
+    return pa.RecordBatch.from_pydict({"shard": to, "stretch": np.full(len(to), name), "asked": [_seal(x) for x in zip(*out, strict=True)]})
+
+
+def _each_stretch(work: Callable[..., pa.RecordBatch], *given):
+    """Do ``work`` on one stretch of text after the other. All it needed for one is freed before the next."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            token, before, first = tokens(batch["text"])
-            levels, places = _levels(_ngrams(before, token, first, order))
-            training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(first))
-            n = np.bincount(places[-1], training, len(levels[-1])).astype(np.uint32)
-            # shards are ranges of the first word, so each has a range of every level
-            owner = ((levels[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            to, cut = np.unique(owner, return_index=True)
-            cut = np.append(cut, len(owner))
-            parts = lambda x: [x[a:b] for a, b in zip(cut[:-1], cut[1:], strict=True)]
-            out = [parts(levels[0])]
-            for k in range(1, order):
-                begins = _begins(levels[k], len(levels[k - 1]))
-                out.append(parts(np.diff(begins).astype(np.uint32)))
-                cut = begins[cut]
-                out.append(parts(levels[k].astype(np.uint32)))
-            out.append(parts(n))
-            yield pa.RecordBatch.from_pydict({"shard": to, "stretch": np.full(len(to), _name(token)), "asked": [_seal(x) for x in zip(*out, strict=True)]})
+            yield work(batch, *given)
 
     return run
 
@@ -240,7 +249,9 @@ def _answer(folder: str, order: int):
         with store.open_output_stream(f"{path}/{name}") as out:
             for part in parts.values():
                 out.write(part.tobytes() + bytes(-part.nbytes % 8))
-        trie = Trie(folder, name, order, [len(part) for part in parts.values()])
+        sizes = [len(part) for part in parts.values()]
+        del parts, part, n
+        trie = Trie(folder, name, order, sizes)
         found = [_seal(list(trie.look_up([first, *rest[1:-1:2]], rest[:-1:2]).values())) for first, *rest in asked]
         store.delete_file(f"{path}/{name}")  # all who ask have their answers
         once = np.arange(len(found)) == 0  # the shard's totals stand in one of its rows
@@ -266,31 +277,32 @@ def _store(folder: str, order: int):
     return run
 
 
-def _scores(folder: str, order: int, total: int, kinds: int, texts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            token, before, first = tokens(batch["text"])
-            levels, places = _levels(_ngrams(before, token, first, order))
-            with store.open_input_file(f"{path}/{_name(token)}.answers") as file:
-                counts, *answers = _unseal(file.read(), _answer_kinds(order))
-            # every word is also the context of what follows it
-            end = token == _END
-            count = np.where(end, texts, counts[np.searchsorted(levels[0], np.where(end, _START, token))])
-            base = (count + _ADDED) / (total + _ADDED * (kinds + 1))
-            position = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
-            probability = base
-            for k in range(1, order):
-                # the n-gram of k + 1 words that ends at each token
-                begin = np.arange(len(token)) - (k - 1)
-                own = _VALUES[answers[2 * k - 1][places[k][begin]]]
-                weight = _VALUES[answers[2 * k - 2][places[k - 1][begin]]]
-                probability = np.where(position >= k - 1, own + weight * probability, probability)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].cast(pa.int64()), "held_out": batch["held_out"], "n_tokens": np.diff(first), "n_known": row_sums(count > 0, first),
-                "train_tokens": np.full(len(batch), total), "base_score": row_sums(np.log10(base), first), "score": row_sums(np.log10(probability), first)})
-
-    return run
+def _score(batch: pa.RecordBatch, folder: str, order: int, total: int, kinds: int, texts: int) -> pa.RecordBatch:
+    """Scores of a stretch of text, from the answers of all shards."""
+    store, path = fs.FileSystem.from_uri(folder)
+    token, before, first = tokens(batch["text"])
+    columns = _ngrams(before, token, first, order)
+    del before
+    levels, places = _levels(columns)
+    del columns
+    with store.open_input_file(f"{path}/{_name(token)}.answers") as file:
+        counts, *answers = _unseal(file.read(), _answer_kinds(order))
+    # every word is also the context of what follows it
+    end = token == _END
+    count = np.where(end, texts, counts[np.searchsorted(levels[0], np.where(end, _START, token))])
+    del levels, token, end
+    base = (count + _ADDED) / (total + _ADDED * (kinds + 1))
+    position = np.arange(len(count)) - np.repeat(first[:-1], np.diff(first))
+    probability = base
+    for k in range(1, order):
+        # the n-gram of k + 1 words that ends at each token
+        begin = np.arange(len(count)) - (k - 1)
+        own = _VALUES[answers[2 * k - 1][places[k][begin]]]
+        weight = _VALUES[answers[2 * k - 2][places[k - 1][begin]]]
+        probability = np.where(position >= k - 1, own + weight * probability, probability)
+    return pa.RecordBatch.from_pydict({
+        "doc_id": batch["doc_id"].cast(pa.int64()), "held_out": batch["held_out"], "n_tokens": np.diff(first), "n_known": row_sums(count > 0, first),
+        "train_tokens": np.full(len(batch), total), "base_score": row_sums(np.log10(base), first), "score": row_sums(np.log10(probability), first)})
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
@@ -310,9 +322,9 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     shards = max(LEAST_SHARDS, size // (6 * TOKENS_PER_SHARD))
     folder = new_run_folder(docs.sparkSession, "tries")
     folder = folder if ":" in folder else f"file://{folder}"
-    answers = (texts.mapInArrow(_pack(order, shards), "shard long, stretch long, asked binary").groupBy("shard")
+    answers = (texts.mapInArrow(_each_stretch(_pack, order, shards), "shard long, stretch long, asked binary").groupBy("shard")
                .applyInArrow(_answer(folder, order), "stretch long, shard long, tokens long, kinds long, answers binary"))
     stored = answers.groupBy("stretch").applyInArrow(_store(folder, order), "tokens long, kinds long")
     total, kinds = stored.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in stored.columns]).first()  # the start stands for the end
-    return texts.mapInArrow(_scores(folder, order, total, kinds, n_texts),
+    return texts.mapInArrow(_each_stretch(_score, folder, order, total, kinds, n_texts),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
