@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 
 from orderlake.llm.words import find_words, slices
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20  # text whose distinct words are encoded at a time
+_PART_BYTES = 1 << 20  # text whose token ids are laid out at a time
 _NONE = -1
 
 
@@ -45,7 +47,7 @@ class PairEncoder:
         for token, i in (vocab | self.special).items():
             self.tokens[i] = token
         letters = {t: i for t, i in vocab.items() if len(t) == 1}
-        self.letter = np.full(max(map(ord, letters)) + 1, _NONE)
+        self.letter = np.full(max(map(ord, letters)) + 1, _NONE, np.int32)
         self.last_letter = self.letter.copy()
         for token, i in letters.items():
             self.letter[ord(token)] = i
@@ -63,22 +65,23 @@ class PairEncoder:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 if it is never merged."""
-        keys = left * len(self.tokens) + right
+        keys = left.astype(np.int64) * len(self.tokens) + right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (right >= 0), self.rank_of[at], _NONE)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of each pre-token, joined, and where each one's begin."""
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(w) for w in words], dtype=np.int64)
         symbols = self.letter[points]
         symbols[ends - 1] = self.last_letter[points[ends - 1]]
         n = len(symbols)
-        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        del points
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends, prepend=0))
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         after[ends - 1] = n  # position n stands for "no neighbour"
         before[np.concatenate([[0], ends[:-1]])] = n
-        after, before, symbols = np.append(after, n), np.append(before, n), np.append(symbols, _NONE)
+        after, before, symbols = (np.append(x, np.int32(end)) for x, end in ((after, n), (before, n), (symbols, _NONE)))
 
         index: dict[int, list[np.ndarray]] = {}
         due: list[int] = []
@@ -99,7 +102,7 @@ class PairEncoder:
                     heapq.heappush(due, rank)
                 index[rank].append(at[begin:end])
 
-        add(np.arange(n))
+        add(np.arange(n, dtype=np.int32))
         while due:
             rank = heapq.heappop(due)
             lists = index.pop(rank)
@@ -135,22 +138,27 @@ class PairEncoder:
                 return [*self.split(before), i, *self.split(rest)]
         return [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))] if text else []
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts of a column, joined, and where each text's begin."""
+    def encode_distinct(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of the distinct words of a column, joined, and where each one's begin; then which word stands at each place, and where each text's begin."""
         words = find_words(column)
-        if not len(words.starts):
-            return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
+        first, lengths = words.first, words.ends - words.starts
+        if not len(lengths):
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int32), first
         inside = np.zeros(len(words.data) + 1, np.int8)
-        np.add.at(inside, words.starts, 1)
-        np.add.at(inside, words.ends, -1)
+        inside[words.starts] = 1
+        inside[words.ends] -= 1
         letters = words.data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
-        offsets = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-        coded = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+        del words, inside
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        coded = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+        del offsets, letters, lengths
 
         known: dict[str | int, int] = {}
-        parts = [[known.setdefault(p, len(known)) for p in self.split(w)] for w in coded.dictionary.to_pylist()]
-        part_offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        parts = np.array([p for part in parts for p in part], np.int64)
+        parts, counts = array("q"), array("q", [0])
+        for word in coded.dictionary:
+            found = self.split(word.as_py())
+            parts.extend(known.setdefault(p, len(known)) for p in found)
+            counts.append(len(found))
         plain = [w for w in known if isinstance(w, str)]
         ids, id_offsets = self.encode_words(plain) if plain else (np.zeros(0, np.int64), np.zeros(1, np.int64))
         # special tokens follow the pre-tokens as lists of one id
@@ -159,9 +167,17 @@ class PairEncoder:
         place[[known[w] for w in [*plain, *fixed]]] = np.arange(len(known))
         ids = np.concatenate([ids, np.array(fixed, np.int64)])
         id_offsets = np.concatenate([id_offsets, id_offsets[-1] + 1 + np.arange(len(fixed))])
-        by_part, to = gather(ids, id_offsets, place[parts])
-        out, to = gather(by_part.astype(np.uint32), to[part_offsets], coded.indices.to_numpy())
-        return out, to[words.first]
+        by_part, to = gather(ids, id_offsets, place[np.array(parts)])
+        return by_part.astype(np.uint32), to[np.cumsum(counts)], coded.indices.to_numpy(), first
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Some rows at a time, with the token ids of their texts, joined, and where each text's begin."""
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            ids, to, words, first = self.encode_distinct(batch["text"])
+            for part in slices([batch], "text", _PART_BYTES):
+                begins, first = first[:len(part) + 1], first[len(part):]
+                found, word_to = gather(ids, to, words[begins[0]:begins[-1]])
+                yield part, found, word_to[begins - begins[0]]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts, special ones included, joined by spaces: these files name no other decoder."""
@@ -183,8 +199,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer_path)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            ids, to = bpe.encode(batch["text"])
+        for batch, ids, to in bpe.encode(batches):
             decoded = pa.array([bpe.decode(ids[a:b]) for a, b in zip(to[:-1], to[1:], strict=True)], pa.string())
             ids = pa.ListArray.from_arrays(pa.array(to, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), ids, decoded], ["doc_id", "ids", "decoded"])
@@ -198,8 +213,7 @@ def digest_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer_path)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            ids, to = bpe.encode(batch["text"])
+        for batch, ids, to in bpe.encode(batches):
             texts = [ids[a:b] for a, b in zip(to[:-1], to[1:], strict=True)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"].cast(pa.int64()), "n_tokens": np.diff(to).astype(np.int64),

@@ -8,7 +8,8 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 
-from orderlake.llm import ngram_trie
+from orderlake.llm import ngram_trie, pair_bpe
+from orderlake.llm.queries import tokenizer_file
 
 
 def made_up_batch(megabytes: int) -> pa.RecordBatch:
@@ -33,3 +34,19 @@ def test_packing_n_grams_holds_one_stretch_at_a_time():
     batch = made_up_batch(24)
     one, three = (peak(ngram_trie._each_stretch(ngram_trie._pack, 3, 16)(iter([batch.slice(0, rows)]))) for rows in (80, 240))
     assert three < 1.05 * one
+
+
+class Docs:
+    """Hands out the function that a job would run in its tasks."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return function
+
+
+def test_encoding_lays_out_a_few_texts_at_a_time():
+    path = tokenizer_file("word_bpe_49k.json")
+    pair_bpe.encoder(path)
+    assert peak(pair_bpe.encode_texts(Docs(), path)(iter([made_up_batch(12)]))) < 110
